@@ -21,7 +21,7 @@ from orderhouse.schemas import MONEY
 # cannot slip past the end anchor.
 INTEGER_NUMERAL = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMERAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-TIMESTAMP_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Texts that mean "no zip prefix" in the customers feed.
 ZIP_NULL_SENTINELS = ("", "NULL")
@@ -60,24 +60,23 @@ def is_timestamp_text(c: Column) -> Column:
 def parse_timestamp(c: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a well-formed timestamp text, NULL otherwise.
 
-    Built from the matched parts with ``try_make_timestamp_ntz``, so no
-    session time zone or daylight-saving gap can shift the value. Seconds
-    must be below 60 (``make_timestamp`` would roll 60 into the next
-    minute) and years start at 1.
+    The shape is checked with one anchored regex; the date part is then
+    parsed by ``try_to_date`` (which rejects impossible calendar dates)
+    and the time is read from its fixed positions and added as a
+    day-time interval. Nothing passes through a zoned timestamp, so no
+    session time zone or daylight-saving gap can shift the value.
+    Seconds must be below 60 and years start at 1.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_TEXT, i)
-
-    has_time = part(4) != F.lit("")
-    year, month, day = (part(i).cast("int") for i in (1, 2, 3))
-    hour = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(7).cast("int")).otherwise(F.lit(0))
     ok_shape = F.coalesce(c.rlike(TIMESTAMP_TEXT), F.lit(False))
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    has_time = F.length(c) > 10
+    hour = F.when(has_time, F.substring(c, 12, 2).cast("int")).otherwise(F.lit(0))
+    minute = F.when(has_time, F.substring(c, 15, 2).cast("int")).otherwise(F.lit(0))
+    second = F.when(has_time, F.substring(c, 18, 2).cast("int")).otherwise(F.lit(0))
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59) & (F.substring(c, 1, 4) != F.lit("0000"))
     return F.when(
-        ok_shape & (year >= 1) & (second < 60),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+        ok_shape & in_range & day.isNotNull(),
+        day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second.cast("decimal(18,6)")),
     )
 
 

@@ -209,29 +209,58 @@ def file_verdicts(landing: Landing, feed: str, judged: DataFrame | None = None)
     return out.withColumn("passes", ok)
 
 
+@dataclass(frozen=True)
+class ExportStatus:
+    """Whether one export may run and how each of its files fared in staging."""
+
+    export_id: int
+    proceed: bool
+    customers_ok: bool | None
+    orders_ok: bool | None
+    items_ok: bool | None
+
+    def file_ok(self, feed: str) -> bool:
+        return bool(getattr(self, _ok_name(feed)))
+
+    @property
+    def staging_ok(self) -> bool:
+        return self.proceed and all(self.file_ok(f) for f in FEEDS)
+
+
+STATUS_SCHEMA = (
+    "export_id bigint, proceed boolean, customers_ok boolean, orders_ok boolean, "
+    "items_ok boolean, staging_ok boolean"
+)
+
+
 @dataclass
 class Staging:
-    """Judged rows, file verdicts and export status for a landing."""
+    """Judged rows of every landed file, per-file verdicts and per-export status.
+
+    Verdicts and status hold one row per landed file or export; they are
+    collected once, so later steps select exports with a literal id list
+    instead of joining status tables back into every plan.
+    """
 
     landing: Landing
     judged: dict[str, DataFrame]
     verdicts: DataFrame
+    exports: list[ExportStatus]
 
     def export_status(self) -> DataFrame:
         """Per export in the manifest: whether it may run, each file's verdict and ``staging_ok``."""
-        flags = self.verdicts.groupBy("export_id").agg(
-            *[
-                F.max(F.when(F.col("feed") == F.lit(f), F.col("passes"))).alias(_ok_name(f))
-                for f in FEEDS
-            ]
-        )
-        status = feed_set_check(self.landing.manifest).select("export_id", "proceed").join(
-            flags, "export_id", "left"
-        )
-        all_ok = F.col("proceed")
-        for f in FEEDS:
-            all_ok = all_ok & F.coalesce(F.col(_ok_name(f)), F.lit(False))
-        return status.withColumn("staging_ok", all_ok)
+        rows = [
+            (e.export_id, e.proceed, e.customers_ok, e.orders_ok, e.items_ok, e.staging_ok)
+            for e in self.exports
+        ]
+        spark = self.verdicts.sparkSession
+        return spark.createDataFrame(rows, STATUS_SCHEMA)
+
+    def export_ids(self, feed: str | None = None, require_all_files: bool = False) -> list[int]:
+        """Exports whose ``feed`` file stages (or, with ``require_all_files``, whose run stages)."""
+        if require_all_files or feed is None:
+            return [e.export_id for e in self.exports if e.staging_ok]
+        return [e.export_id for e in self.exports if e.proceed and e.file_ok(feed)]
 
     def staged(self, feed: str, require_all_files: bool = False) -> DataFrame:
         """Typed staging rows of the passing files of ``feed``.
@@ -240,12 +269,8 @@ class Staging:
         ``require_all_files`` the export's three files must all pass, as
         for a warehouse run; otherwise files are judged independently.
         """
-        status = self.export_status()
-        cond = F.col("proceed") & F.coalesce(F.col(_ok_name(feed)), F.lit(False))
-        if require_all_files:
-            cond = F.col("staging_ok")
-        eligible = status.where(cond).select("export_id")
-        rows = self.judged[feed].join(eligible, "export_id", "left_semi")
+        ids = self.export_ids(feed, require_all_files)
+        rows = self.judged[feed].where(F.col("export_id").isin(ids))
         return typed_projection(rows, feed)
 
 
@@ -267,22 +292,55 @@ def typed_projection(judged: DataFrame, feed: str) -> DataFrame:
 def build_staging(landing: Landing, materialize: bool = True) -> Staging:
     """Judge every landed file of every feed.
 
-    With ``materialize`` the judged rows and the verdicts are written once
-    to the session's checkpoint folder (a reliable checkpoint, so a lost
-    executor does not send later steps back to the raw feeds), and every
-    later step of the replay reads them from there instead of judging the
-    feeds again.
+    One job judges the three feeds and rolls the rule counts up per file
+    (one small row per file reaches the driver). With ``materialize`` the
+    judged rows, cached by that job, are then written to the session's
+    reliable checkpoint folder, so later steps read them from there
+    instead of judging the feeds again, and a lost executor never sends
+    them back to the raw feeds.
     """
     judged = {f: judged_rows(landing, f) for f in FEEDS}
     if materialize:
-        judged = {f: df.checkpoint(eager=True) for f, df in judged.items()}
+        for df in judged.values():
+            df.persist()
     verdicts = None
     for f in FEEDS:
         v = file_verdicts(landing, f, judged[f])
         verdicts = v if verdicts is None else verdicts.unionByName(v)
+    verdict_rows = verdicts.collect()
     if materialize:
-        verdicts = verdicts.checkpoint(eager=True)
-    return Staging(landing, judged, verdicts)
+        cached = judged
+        judged = {f: df.checkpoint(eager=True) for f, df in cached.items()}
+        for df in cached.values():
+            df.unpersist()
+    spark = landing.manifest.sparkSession
+    verdicts = spark.createDataFrame(verdict_rows, verdicts.schema)
+    passes = {(r["export_id"], r["feed"]): r["passes"] for r in verdict_rows}
+    exports = [
+        ExportStatus(
+            r["export_id"],
+            r["proceed"],
+            passes.get((r["export_id"], CUSTOMERS)),
+            passes.get((r["export_id"], ORDERS)),
+            passes.get((r["export_id"], ITEMS)),
+        )
+        for r in feed_set_check(landing.manifest).collect()
+    ]
+    return Staging(landing, judged, verdicts, sorted(exports, key=lambda e: e.export_id))
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and continue from there.
+
+    The rows are cached while the checkpoint is written, so the plan is
+    computed once rather than once for the action and again for the
+    checkpoint file; the cache is dropped as soon as the files exist.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def staging_violations(staging: Staging) -> DataFrame:

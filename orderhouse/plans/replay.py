@@ -26,7 +26,7 @@ run time from their measured size.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +41,36 @@ BATCH = W.BATCH
 
 @dataclass
 class Replay:
-    """Per-export submissions and final tables of a replay of every export."""
+    """Per-export submissions and final tables of a replay of every export.
+
+    ``run_ids`` are the exports whose three files stage (their runs
+    upsert the dimension); ``applied_ids`` those whose runs also pass the
+    customer key check. Both have one entry per export.
+    """
 
     staging: Staging
-    status: DataFrame
+    run_ids: list[int]
+    applied_ids: list[int]
     staged_customers: DataFrame
     staged_orders: DataFrame
     staged_items: DataFrame
     dim_rows: DataFrame
     fact_rows: DataFrame
     orphan_orders: DataFrame
-    applied: DataFrame
     kept_items: DataFrame
     orphan_items: DataFrame
-    _cache: dict = field(default_factory=dict)
+
+    @property
+    def status(self) -> DataFrame:
+        """Per-export status with ``applied``: the run passed the customer key check."""
+        return self.staging.export_status().withColumn(
+            "applied", F.col(BATCH).isin(self.applied_ids)
+        )
+
+    @property
+    def applied_facts(self) -> DataFrame:
+        """Order fact rows of the applied runs."""
+        return self.fact_rows.where(F.col(BATCH).isin(self.applied_ids))
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -64,8 +80,7 @@ class Replay:
     @property
     def fact_order(self) -> DataFrame:
         """Order fact after the last run: each order's row from its last applied run."""
-        applied_rows = self.fact_rows.join(self.applied, BATCH, "left_semi")
-        return W.align(W.latest_by_key(applied_rows, ["order_id"]), FACT_ORDER)
+        return W.align(W.latest_by_key(self.applied_facts, ["order_id"]), FACT_ORDER)
 
     @property
     def fact_order_item(self) -> DataFrame:
@@ -75,14 +90,10 @@ class Replay:
             FACT_ORDER_ITEM,
         )
 
-    @property
-    def last_applied(self):
-        """Scalar subquery: the highest applied export id."""
-        return self.applied.agg(F.max(BATCH)).scalar()
-
     def dim_as_of_last_applied(self) -> DataFrame:
         """The dimension as the last applied run left it (later stopped runs excluded)."""
-        rows = self.dim_rows.where(F.col(BATCH) <= self.last_applied)
+        last = max(self.applied_ids, default=None)
+        rows = self.dim_rows.where(F.col(BATCH) <= F.lit(last)) if last is not None else self.dim_rows.limit(0)
         return W.align(W.latest_by_key(rows, ["customer_id"]), DIM_CUSTOMER)
 
     @property
@@ -100,10 +111,13 @@ class Replay:
 
 
 def replay(landing: Landing, staging: Staging | None = None) -> Replay:
-    """Closed-form replay of every landed export, in export order, into an empty warehouse."""
+    """Closed-form replay of every landed export, in export order, into an empty warehouse.
+
+    One small job finds the runs that stop at the customer key check (one
+    row per such export reaches the driver); everything else stays lazy.
+    """
     staging = staging or build_staging(landing)
-    status = staging.export_status()
-    runs = status.where(F.col("staging_ok")).select(BATCH)
+    run_ids = staging.export_ids(require_all_files=True)
 
     customers = staging.staged(CUSTOMERS, require_all_files=True)
     orders = staging.staged(ORDERS, require_all_files=True)
@@ -113,7 +127,7 @@ def replay(landing: Landing, staging: Staging | None = None) -> Replay:
     fact_rows = W.fact_align(W.fact_order_rows(orders, items))
 
     # Foreign key: a non-null customer id must already be in the dimension.
-    dim_first = W.first_batch(dim_rows, ["customer_id"], "_dim_first")
+    dim_first = W.first_batch(customers, ["customer_id"], "_dim_first")
     orphan_orders = (
         orders.select(BATCH, "order_id", "customer_id")
         .join(dim_first, "customer_id", "left")
@@ -123,24 +137,24 @@ def replay(landing: Landing, staging: Staging | None = None) -> Replay:
         )
         .select(BATCH, "order_id", "customer_id")
     )
-    stopped = orphan_orders.select(BATCH).distinct()
-    applied = runs.join(stopped, BATCH, "left_anti")
+    stopped = {r[BATCH] for r in orphan_orders.select(BATCH).distinct().collect()}
+    applied_ids = [k for k in run_ids if k not in stopped]
 
-    applied_facts = fact_rows.join(applied, BATCH, "left_semi")
+    applied_facts = fact_rows.where(F.col(BATCH).isin(applied_ids))
     fact_first = W.first_batch(applied_facts, ["order_id"], "_fact_first")
-    applied_items = items.join(applied, BATCH, "left_semi")
+    applied_items = items.where(F.col(BATCH).isin(applied_ids))
     kept, orphans = W.split_by_parent(applied_items, fact_first, "_fact_first")
 
     return Replay(
         staging=staging,
-        status=status,
+        run_ids=run_ids,
+        applied_ids=applied_ids,
         staged_customers=customers,
         staged_orders=orders,
         staged_items=items,
         dim_rows=dim_rows,
         fact_rows=fact_rows,
         orphan_orders=orphan_orders,
-        applied=applied,
         kept_items=kept,
         orphan_items=orphans,
     )
