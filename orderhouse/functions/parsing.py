@@ -6,7 +6,10 @@ says whether the text is well formed and a converter that gives the
 typed value (NULL when it is not). Warehouse reads are lenient: the
 ``lenient_*`` helpers turn anything unparseable into NULL or zero.
 
-Everything here is a plain ``Column -> Column`` expression that stays
+Each rule is written once as Spark SQL expression text (the ``*_sql``
+builders, which take the SQL of the input expression), so a whole set
+of rules goes to Spark in one ``selectExpr`` call; the same rules are
+offered as ``Column`` functions of a column name. Everything runs
 inside whole-stage codegen; no Python runs per row.
 """
 
@@ -15,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderhouse.schemas import MONEY
-
 # Java regexes anchored with \A and \z so that a trailing line break
 # cannot slip past the end anchor.
 INTEGER_NUMERAL = r"\A[+-]?[0-9]+\z"
@@ -27,72 +28,117 @@ TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?
 ZIP_NULL_SENTINELS = ("", "NULL")
 
 
-def blank(c: Column) -> Column:
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def col_sql(name: str) -> str:
+    """SQL reference to a column by name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# ------------------------------------------------------------------ SQL builders
+
+
+def blank_sql(x: str) -> str:
     """A field that is empty or absent, the two ways a CSV row leaves a value out."""
-    return c.isNull() | (c == F.lit(""))
+    return f"({x} IS NULL OR {x} = '')"
 
 
-def is_integer_numeral(c: Column) -> Column:
+def integer_numeral_sql(x: str) -> str:
     """Optional sign followed by ASCII digits; NULL text is not a numeral."""
-    return F.coalesce(c.rlike(INTEGER_NUMERAL), F.lit(False))
+    return f"coalesce({x} RLIKE {sql_string(INTEGER_NUMERAL)}, false)"
 
 
-def is_decimal_numeral(c: Column) -> Column:
+def decimal_numeral_sql(x: str) -> str:
     """Optional minus, digits, optionally a point and more digits."""
-    return F.coalesce(c.rlike(DECIMAL_NUMERAL), F.lit(False))
+    return f"coalesce({x} RLIKE {sql_string(DECIMAL_NUMERAL)}, false)"
 
 
-def parse_int(c: Column) -> Column:
+def parse_int_sql(x: str) -> str:
     """32-bit integer value of an integer numeral, NULL otherwise (also on overflow)."""
-    return F.when(is_integer_numeral(c), c.try_cast("int"))
+    return f"(CASE WHEN {integer_numeral_sql(x)} THEN try_cast({x} AS INT) END)"
 
 
-def parse_money(c: Column) -> Column:
+def parse_money_sql(x: str) -> str:
     """Decimal numeral rounded half-up to cents; NULL if malformed or wider than decimal(10,2)."""
-    return F.when(is_decimal_numeral(c), c.try_cast(MONEY))
-
+    return f"(CASE WHEN {decimal_numeral_sql(x)} THEN try_cast({x} AS DECIMAL(10,2)) END)"
 
-def is_timestamp_text(c: Column) -> Column:
-    """``YYYY-MM-DD`` with an optional space-or-T ``HH:MM:SS``, naming a real wall-clock time."""
-    return parse_timestamp(c).isNotNull()
 
-
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp_sql(x: str) -> str:
     """Wall-clock ``timestamp_ntz`` of a well-formed timestamp text, NULL otherwise.
 
-    The shape is checked with one anchored regex; the date part is then
-    parsed by ``try_to_date`` (which rejects impossible calendar dates)
-    and the time is read from its fixed positions and added as a
-    day-time interval. Nothing passes through a zoned timestamp, so no
-    session time zone or daylight-saving gap can shift the value.
-    Seconds must be below 60 and years start at 1.
+    A valid text is ``YYYY-MM-DD``, optionally followed by a space or
+    ``T`` and ``HH:MM:SS``, naming a real calendar date and time. The
+    shape is checked with one anchored regex; ``try_to_date`` rejects
+    impossible dates, and the time is read from its fixed positions and
+    added as a day-time interval. Nothing passes through a zoned
+    timestamp, so no session time zone or daylight-saving gap can shift
+    the value. Years start at 1 and seconds stop at 59.
     """
-    ok_shape = F.coalesce(c.rlike(TIMESTAMP_TEXT), F.lit(False))
-    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    has_time = F.length(c) > 10
-    hour = F.when(has_time, F.substring(c, 12, 2).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, F.substring(c, 15, 2).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, F.substring(c, 18, 2).cast("int")).otherwise(F.lit(0))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59) & (F.substring(c, 1, 4) != F.lit("0000"))
-    return F.when(
-        ok_shape & in_range & day.isNotNull(),
-        day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second.cast("decimal(18,6)")),
+    has_time = f"length({x}) > 10"
+
+    def part(start: int) -> str:
+        return f"(CASE WHEN {has_time} THEN int(substr({x}, {start}, 2)) ELSE 0 END)"
+
+    hour, minute, second = part(12), part(15), part(18)
+    return (
+        f"(CASE WHEN coalesce({x} RLIKE {sql_string(TIMESTAMP_TEXT)}, false)"
+        f" AND substr({x}, 1, 4) <> '0000'"
+        f" AND {hour} <= 23 AND {minute} <= 59 AND {second} <= 59"
+        f" THEN CAST(try_to_date(substr({x}, 1, 10), 'yyyy-MM-dd') AS TIMESTAMP_NTZ)"
+        f" + make_dt_interval(0, {hour}, {minute}, CAST({second} AS DECIMAL(18,6))) END)"
     )
 
 
-def zip_status(c: Column) -> Column:
+def zip_sentinel_sql(x: str) -> str:
+    """The zip text says "no prefix": exactly ``""`` or ``NULL``."""
+    return f"({x} IN ({', '.join(sql_string(s) for s in ZIP_NULL_SENTINELS)}))"
+
+
+def zip_status_sql(x: str) -> str:
     """``null_sentinel``, ``integer`` or ``invalid`` for a zip-prefix text (NULL for NULL)."""
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(c.isin(*ZIP_NULL_SENTINELS), F.lit("null_sentinel"))
-        .when(is_integer_numeral(c), F.lit("integer"))
-        .otherwise(F.lit("invalid"))
+        f"(CASE WHEN {x} IS NULL THEN NULL WHEN {zip_sentinel_sql(x)} THEN 'null_sentinel'"
+        f" WHEN {integer_numeral_sql(x)} THEN 'integer' ELSE 'invalid' END)"
     )
 
 
-def parse_zip_prefix(c: Column) -> Column:
+def parse_zip_prefix_sql(x: str) -> str:
     """Integer zip prefix (leading zeros dropped); sentinels and malformed text give NULL."""
-    return F.when(~c.isin(*ZIP_NULL_SENTINELS), parse_int(c))
+    return f"(CASE WHEN NOT {zip_sentinel_sql(x)} THEN {parse_int_sql(x)} END)"
+
+
+# ------------------------------------------------------------------ Column functions
+
+
+def is_integer_numeral(name: str) -> Column:
+    return F.expr(integer_numeral_sql(col_sql(name)))
+
+
+def is_decimal_numeral(name: str) -> Column:
+    return F.expr(decimal_numeral_sql(col_sql(name)))
+
+
+def parse_int(name: str) -> Column:
+    return F.expr(parse_int_sql(col_sql(name)))
+
+
+def parse_money(name: str) -> Column:
+    return F.expr(parse_money_sql(col_sql(name)))
+
+
+def parse_timestamp(name: str) -> Column:
+    return F.expr(parse_timestamp_sql(col_sql(name)))
+
+
+def zip_status(name: str) -> Column:
+    return F.expr(zip_status_sql(col_sql(name)))
+
+
+def parse_zip_prefix(name: str) -> Column:
+    return F.expr(parse_zip_prefix_sql(col_sql(name)))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -107,7 +153,7 @@ def lenient_timestamp(c: Column) -> Column:
 
 def lenient_price(c: Column) -> Column:
     """Unparseable or NULL price becomes 0.00."""
-    return F.coalesce(c.try_cast(MONEY), F.lit(0).cast(MONEY))
+    return F.coalesce(c.try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)"))
 
 
 def to_date(c: Column) -> Column:

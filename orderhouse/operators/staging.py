@@ -42,24 +42,33 @@ from orderhouse.sources.feeds import Landing, bound_rows, feed_files, feed_set_c
 
 ROW_RULES = [r for r in RULES if r != "missing_column"]
 
+q = P.col_sql
 
-def _has(c: str) -> Column:
-    return F.col(f"has_{c}")
 
+def _has(c: str) -> str:
+    return q(f"has_{c}")
 
-def _too_long(cols: list[str]) -> Column:
-    over = [_has(c) & F.coalesce(P.code_points(F.col(c)) > MAX_CHARS[c], F.lit(False)) for c in cols]
-    out = over[0]
-    for o in over[1:]:
-        out = out | o
-    return out
 
+def _any(conds: list[str]) -> str:
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
+
+
+def _too_long(cols: list[str]) -> str:
+    return _any([f"({_has(c)} AND coalesce(length({q(c)}) > {MAX_CHARS[c]}, false))" for c in cols])
 
-def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+
+def _judge(rows: DataFrame, parsed: dict[str, str], rules: dict[str, str], key: list[str], key_judged: str) -> DataFrame:
+    """Add parsed ``_<column>`` values, one flag per row rule, and the duplicate-key flag.
+
+    Each stage is a single ``selectExpr``, so Spark receives the whole
+    rule set in one call and compiles it into one code-generated stage.
+    """
+    typed = rows.selectExpr("*", *[f"{sql} AS {q(name)}" for name, sql in parsed.items()])
+    flags = {r: rules.get(r, "false") for r in ROW_RULES if r != "duplicate_key"}
+    flagged = typed.selectExpr(
+        "*", *[f"{sql} AS {r}" for r, sql in flags.items()], f"{key_judged} AS _key_judged"
+    )
+    return _mark_duplicates(flagged, key)
 
 
 def _mark_duplicates(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -71,64 +80,58 @@ def _mark_duplicates(rows: DataFrame, key: list[str]) -> DataFrame:
     as they do in SQL ``GROUP BY``; rows whose key is not judged (a key
     column is absent, or the line number does not parse) never count.
     """
-    keyed = rows.where(F.col("_key_judged"))
     counts = (
-        keyed.groupBy("export_id", *key)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(
-            F.col("export_id").alias("_d_export"),
-            *[F.col(k).alias(f"_d_{k}") for k in key],
-            F.lit(True).alias("duplicate_key"),
+        rows.where("_key_judged")
+        .groupBy("export_id", *key)
+        .count()
+        .where("count > 1")
+        .selectExpr(
+            "export_id AS _d_export", *[f"{q(k)} AS {q('_d' + k)}" for k in key], "true AS _dup"
         )
     )
-    cond = F.col("export_id") == F.col("_d_export")
+    cond = (F.col("export_id") == F.col("_d_export")) & F.col("_key_judged")
     for k in key:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_d_{k}"))
-    cond = cond & F.col("_key_judged")
+        cond = cond & F.col(k).eqNullSafe(F.col("_d" + k))
     joined = rows.join(counts, cond, "left")
-    return joined.select(
-        *[c for c in rows.columns],
-        F.coalesce(F.col("duplicate_key"), F.lit(False)).alias("duplicate_key"),
-    )
+    return joined.drop("_d_export", *["_d" + k for k in key]).withColumn(
+        "duplicate_key", F.coalesce(F.col("_dup"), F.lit(False))
+    ).drop("_dup")
 
 
 def judge_customers(rows: DataFrame) -> DataFrame:
     """Typed customer rows with one boolean per row rule."""
-    zip_text = F.col("customer_zip_code_prefix")
-    zip_judged = _has("customer_zip_code_prefix") & ~(zip_text.isNull() | zip_text.isin(*P.ZIP_NULL_SENTINELS))
-    typed = rows.select(
-        "*",
-        P.parse_zip_prefix(zip_text).alias("_customer_zip_code_prefix"),
-        _has("customer_id").alias("_key_judged"),
-    ).select(
-        "*",
-        (zip_judged & ~P.is_integer_numeral(zip_text)).alias("bad_integer"),
-        (zip_judged & P.is_integer_numeral(zip_text) & F.col("_customer_zip_code_prefix").isNull()).alias("out_of_range"),
-        F.lit(False).alias("bad_number"),
-        F.lit(False).alias("bad_timestamp"),
-        _too_long(["customer_id", "customer_unique_id", "customer_city", "customer_state"]).alias(
-            "too_long"
-        ),
+    zip_text = q("customer_zip_code_prefix")
+    zip_judged = f"({_has('customer_zip_code_prefix')} AND NOT ({zip_text} IS NULL OR {P.zip_sentinel_sql(zip_text)}))"
+    return _judge(
+        rows,
+        {"_customer_zip_code_prefix": P.parse_zip_prefix_sql(zip_text)},
+        {
+            "bad_integer": f"({zip_judged} AND NOT {P.integer_numeral_sql(zip_text)})",
+            "out_of_range": f"({zip_judged} AND {P.integer_numeral_sql(zip_text)} AND _customer_zip_code_prefix IS NULL)",
+            "too_long": _too_long(["customer_id", "customer_unique_id", "customer_city", "customer_state"]),
+        },
+        ["customer_id"],
+        _has("customer_id"),
     )
-    return _mark_duplicates(typed, ["customer_id"])
 
 
 def judge_orders(rows: DataFrame) -> DataFrame:
     """Typed order rows with one boolean per row rule."""
-    parsed = {c: P.parse_timestamp(F.col(c)).alias(f"_{c}") for c in ["order_purchase_timestamp", *OPTIONAL_ORDER_TIMESTAMPS]}
-    typed = rows.select("*", *parsed.values(), _has("order_id").alias("_key_judged"))
-    bad_ts = [_has("order_purchase_timestamp") & F.col("_order_purchase_timestamp").isNull()]
-    bad_ts += [_has(c) & ~P.blank(F.col(c)) & F.col(f"_{c}").isNull() for c in OPTIONAL_ORDER_TIMESTAMPS]
-    typed = typed.select(
-        "*",
-        F.lit(False).alias("bad_integer"),
-        F.lit(False).alias("out_of_range"),
-        F.lit(False).alias("bad_number"),
-        _any(bad_ts).alias("bad_timestamp"),
-        _too_long(["order_id", "customer_id", "order_status"]).alias("too_long"),
+    stamps = ["order_purchase_timestamp", *OPTIONAL_ORDER_TIMESTAMPS]
+    bad_ts = [f"({_has('order_purchase_timestamp')} AND _order_purchase_timestamp IS NULL)"]
+    bad_ts += [
+        f"({_has(c)} AND NOT {P.blank_sql(q(c))} AND {q('_' + c)} IS NULL)" for c in OPTIONAL_ORDER_TIMESTAMPS
+    ]
+    return _judge(
+        rows,
+        {f"_{c}": P.parse_timestamp_sql(q(c)) for c in stamps},
+        {
+            "bad_timestamp": _any(bad_ts),
+            "too_long": _too_long(["order_id", "customer_id", "order_status"]),
+        },
+        ["order_id"],
+        _has("order_id"),
     )
-    return _mark_duplicates(typed, ["order_id"])
 
 
 def judge_items(rows: DataFrame) -> DataFrame:
@@ -137,35 +140,28 @@ def judge_items(rows: DataFrame) -> DataFrame:
     The duplicate key is the parsed ``(order_id, order_item_id)``, so
     ``1`` and ``01`` are the same line.
     """
-    item_text = F.col("order_item_id")
-    typed = rows.select(
-        "*",
-        P.parse_int(item_text).alias("_order_item_id"),
-        P.parse_money(F.col("price")).alias("_price"),
-        P.parse_money(F.col("freight_value")).alias("_freight_value"),
-        P.parse_timestamp(F.col("shipping_limit_date")).alias("_shipping_limit_date"),
-    )
-    item_numeral = P.is_integer_numeral(item_text)
-    money_cols = ["price", "freight_value"]
-    typed = typed.select(
-        "*",
-        (_has("order_item_id") & ~item_numeral).alias("bad_integer"),
-        _any(
-            [_has("order_item_id") & item_numeral & F.col("_order_item_id").isNull()]
-            + [_has(c) & P.is_decimal_numeral(F.col(c)) & F.col(f"_{c}").isNull() for c in money_cols]
-        ).alias("out_of_range"),
-        _any([_has(c) & ~P.is_decimal_numeral(F.col(c)) for c in money_cols]).alias("bad_number"),
-        (_has("shipping_limit_date") & F.col("_shipping_limit_date").isNull()).alias("bad_timestamp"),
-        _too_long(["order_id", "product_id", "seller_id"]).alias("too_long"),
-        (_has("order_id") & F.col("_order_item_id").isNotNull()).alias("_key_judged"),
-    )
-    # Duplicates compare the parsed line number.
-    keyed = typed.withColumnRenamed("order_item_id", "_item_text").withColumnRenamed(
-        "_order_item_id", "order_item_id"
-    )
-    marked = _mark_duplicates(keyed, ["order_id", "order_item_id"])
-    return marked.withColumnRenamed("order_item_id", "_order_item_id").withColumnRenamed(
-        "_item_text", "order_item_id"
+    item = q("order_item_id")
+    money = ["price", "freight_value"]
+    return _judge(
+        rows,
+        {
+            "_order_item_id": P.parse_int_sql(item),
+            "_price": P.parse_money_sql(q("price")),
+            "_freight_value": P.parse_money_sql(q("freight_value")),
+            "_shipping_limit_date": P.parse_timestamp_sql(q("shipping_limit_date")),
+        },
+        {
+            "bad_integer": f"({_has('order_item_id')} AND NOT {P.integer_numeral_sql(item)})",
+            "out_of_range": _any(
+                [f"({_has('order_item_id')} AND {P.integer_numeral_sql(item)} AND _order_item_id IS NULL)"]
+                + [f"({_has(c)} AND {P.decimal_numeral_sql(q(c))} AND {q('_' + c)} IS NULL)" for c in money]
+            ),
+            "bad_number": _any([f"({_has(c)} AND NOT {P.decimal_numeral_sql(q(c))})" for c in money]),
+            "bad_timestamp": f"({_has('shipping_limit_date')} AND _shipping_limit_date IS NULL)",
+            "too_long": _too_long(["order_id", "product_id", "seller_id"]),
+        },
+        ["order_id", "_order_item_id"],
+        f"({_has('order_id')} AND _order_item_id IS NOT NULL)",
     )
 
 

@@ -45,10 +45,10 @@ def zip_prefix_parse(customer_feed: DataFrame) -> DataFrame:
     texts = customer_feed.select(F.col("customer_zip_code_prefix").alias("zip_text")).where(
         F.col("zip_text").isNotNull()
     ).distinct()
-    status = P.zip_status(F.col("zip_text"))
+    status = P.zip_status("zip_text")
     return texts.select(
         "zip_text",
-        F.when(status == F.lit("integer"), P.parse_int(F.col("zip_text"))).alias("zip_prefix"),
+        F.when(status == F.lit("integer"), P.parse_int("zip_text")).alias("zip_prefix"),
         status.alias("status"),
     )
 
@@ -60,7 +60,7 @@ def order_timestamp_parse(order_feed: DataFrame) -> DataFrame:
         .where(F.col("ts_text").isNotNull())
         .distinct()
     )
-    ts = P.parse_timestamp(F.col("ts_text"))
+    ts = P.parse_timestamp("ts_text")
     status = (
         F.when(F.col("ts_text") == F.lit(""), F.lit("blank"))
         .when(ts.isNotNull(), F.lit("valid"))
@@ -82,10 +82,9 @@ def item_value_parse(order_item_feed: DataFrame) -> DataFrame:
         .where(F.col("value_text").isNotNull())
         .distinct()
     )
-    text = F.col("value_text")
     parsed = F.when(
-        F.col("column_name") == F.lit("order_item_id"), P.parse_int(text).cast("decimal(12,2)")
-    ).otherwise(P.parse_money(text).cast("decimal(12,2)"))
+        F.col("column_name") == F.lit("order_item_id"), P.parse_int("value_text").cast("decimal(12,2)")
+    ).otherwise(P.parse_money("value_text").cast("decimal(12,2)"))
     return texts.select("column_name", "value_text", parsed.alias("parsed"), parsed.isNotNull().alias("valid"))
 
 

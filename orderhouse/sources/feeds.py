@@ -51,17 +51,29 @@ class Landing:
         )
 
 
+MANIFEST_SCHEMA = "file_path string, export_id bigint, feed string, landed_at timestamp_ntz, header string"
+
+
+def feed_schema(feed: str) -> str:
+    """All-text schema of a feed table: ``export_id`` and the required columns."""
+    return ", ".join(["export_id bigint", *[f"{c} string" for c in REQUIRED_COLUMNS[feed]]])
+
+
 def read_landing(spark: SparkSession, folder: str) -> Landing:
-    """Read ``feed_manifest`` and the three feed tables stored as Parquet under ``folder``."""
+    """Read ``feed_manifest`` and the three feed tables stored as Parquet under ``folder``.
 
-    def table(name: str) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{name}.parquet")
+    Schemas are given, not inferred: every feed field is text, and a
+    file with other column types fails the read instead of drifting.
+    """
+
+    def table(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
     return Landing(
-        manifest=table("feed_manifest"),
-        customers=table(FEED_TABLES[CUSTOMERS]),
-        orders=table(FEED_TABLES[ORDERS]),
-        items=table(FEED_TABLES[ITEMS]),
+        manifest=table("feed_manifest", MANIFEST_SCHEMA),
+        customers=table(FEED_TABLES[CUSTOMERS], feed_schema(CUSTOMERS)),
+        orders=table(FEED_TABLES[ORDERS], feed_schema(ORDERS)),
+        items=table(FEED_TABLES[ITEMS], feed_schema(ITEMS)),
     )
 
 
@@ -76,16 +88,16 @@ def required_array(feed: str) -> Column:
 
 def feed_files(manifest: DataFrame, feed: str) -> DataFrame:
     """Manifest rows of one feed with the header split into names and one presence flag per column."""
-    hdr = header_names(F.col("header"))
-    return manifest.where(F.col("feed") == F.lit(feed)).select(
+    cols = REQUIRED_COLUMNS[feed]
+    names = "split(header, ',', -1)"
+    missing = " + ".join(f"CASE WHEN array_contains({names}, '{c}') THEN 0 ELSE 1 END" for c in cols)
+    return manifest.where(F.col("feed") == F.lit(feed)).selectExpr(
         "export_id",
         "feed",
         "file_path",
-        hdr.alias("header_names"),
-        *[F.array_contains(hdr, c).alias(f"has_{c}") for c in REQUIRED_COLUMNS[feed]],
-        F.size(F.filter(required_array(feed), lambda c: ~F.array_contains(hdr, c))).alias(
-            "missing_count"
-        ),
+        f"{names} AS header_names",
+        *[f"array_contains({names}, '{c}') AS has_{c}" for c in cols],
+        f"({missing}) AS missing_count",
     )
 
 
@@ -94,19 +106,17 @@ def bound_rows(landing: Landing, feed: str) -> DataFrame:
 
     Each row carries ``export_id``, the required columns (NULL where the
     file's header lacks the column), a ``has_<column>`` flag per required
-    column and the file's ``missing_count``.
-    The manifest side has one row per landed file, so the planner
-    broadcasts it from its file statistics; rows whose export has no
-    manifest entry for this feed are not part of any landed file and are
-    left out.
+    column and the file's ``missing_count``. The manifest side has one row
+    per landed file, so the planner broadcasts it from its file
+    statistics; rows whose export has no manifest entry for this feed are
+    not part of any landed file and are left out.
     """
-    files = feed_files(landing.manifest, feed)
-    rows = landing.feed(feed)
+    files = feed_files(landing.manifest, feed).drop("feed", "file_path", "header_names")
     cols = REQUIRED_COLUMNS[feed]
-    joined = rows.select("export_id", *cols).join(files, "export_id", "inner")
-    return joined.select(
+    rows = landing.feed(feed).select("export_id", *cols)
+    return rows.join(files, "export_id", "inner").selectExpr(
         "export_id",
-        *[F.when(F.col(f"has_{c}"), F.col(c)).alias(c) for c in cols],
+        *[f"CASE WHEN has_{c} THEN {c} END AS {c}" for c in cols],
         *[f"has_{c}" for c in cols],
         "missing_count",
     )
