@@ -333,3 +333,14 @@ def row_count(df: DataFrame) -> int:
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Order mart left by replaying every landed export in order."""
     return replayed_final_orders(spark, folder)
+
+
+# ------------------------------------------------------------- stored warehouse jobs
+
+
+def _runner(spark: SparkSession, folder: str, purpose: str, incremental: bool = False):
+    from orderhouse.plans.runner import WarehouseRunner
+    from orderhouse.session import fresh_folder
+
+    landing = _landing(spark, folder)
+    return WarehouseRunner(spark, fresh_folder(spark, purpose), landing, incremental=incremental)

@@ -242,6 +242,7 @@ class Staging:
     judged: dict[str, DataFrame]
     verdicts: DataFrame
     exports: list[ExportStatus]
+    file_rows: dict[tuple[int, str], int]
 
     def export_status(self) -> DataFrame:
         """Per export in the manifest: whether it may run, each file's verdict and ``staging_ok``."""
@@ -322,7 +323,8 @@ def build_staging(landing: Landing, materialize: bool = True) -> Staging:
         )
         for r in feed_set_check(landing.manifest).collect()
     ]
-    return Staging(landing, judged, verdicts, sorted(exports, key=lambda e: e.export_id))
+    file_rows = {(r["export_id"], r["feed"]): r["rows"] for r in verdict_rows}
+    return Staging(landing, judged, verdicts, sorted(exports, key=lambda e: e.export_id), file_rows)
 
 
 def materialized(df: DataFrame) -> DataFrame:
