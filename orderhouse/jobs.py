@@ -24,7 +24,7 @@ from orderhouse.operators import staging as S
 from orderhouse.plans import history as H
 from orderhouse.plans import reports as R
 from orderhouse.plans.replay import Replay, replay
-from orderhouse.schemas import CUSTOMERS, ITEMS, ORDERS
+from orderhouse.schemas import CUSTOMERS, FINAL_ORDERS, ITEMS, ORDERS
 from orderhouse.sources.feeds import Landing, feed_set_check as _feed_set_check
 from orderhouse.sources.feeds import header_alignment as _header_alignment
 from orderhouse.sources.feeds import read_landing
@@ -330,11 +330,6 @@ def row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Order mart left by replaying every landed export in order."""
-    return replayed_final_orders(spark, folder)
-
-
 # ------------------------------------------------------------- stored warehouse jobs
 
 
@@ -344,3 +339,79 @@ def _runner(spark: SparkSession, folder: str, purpose: str, incremental: bool =
 
     landing = _landing(spark, folder)
     return WarehouseRunner(spark, fresh_folder(spark, purpose), landing, incremental=incremental)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every landed export in order into a fresh stored warehouse; return its order mart."""
+    runner = _runner(spark, folder, "warehouse")
+    runner.run_all()
+    return runner.table(FINAL_ORDERS)
+
+
+def first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load only the first export (the initial full dump) into an empty warehouse; return its mart."""
+    runner = _runner(spark, folder, "first-load")
+    runner.run_all(only=runner.export_ids()[:1])
+    return runner.table(FINAL_ORDERS)
+
+
+def rerun_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every export twice in a row; the repeat must change nothing. Returns the mart."""
+    runner = _runner(spark, folder, "rerun")
+    runner.run_all(repeat=2)
+    repeats = [r for r in runner.log[1::2] if any(c[0] + c[1] for c in r.changes.values())]
+    if repeats:
+        raise RuntimeError(f"a repeated run changed the warehouse: exports {[r.export_id for r in repeats]}")
+    return runner.table(FINAL_ORDERS)
+
+
+def resume_after_stop(spark: SparkSession, folder: str, stop_at: tuple[int, str] | None = None) -> DataFrame:
+    """Stop the replay inside a run, restart from the recorded progress; return the mart.
+
+    By default the replay stops after the fact upsert of the middle export.
+    """
+    from orderhouse.plans.runner import StopRequested, WarehouseRunner
+
+    runner = _runner(spark, folder, "resume")
+    ids = runner.export_ids()
+    stop_at = stop_at or (ids[len(ids) // 2], "fact_order")
+    try:
+        runner.run_all(stop_at=stop_at)
+    except StopRequested:
+        pass
+    restarted = WarehouseRunner(spark, runner.store.root, runner.landing, staging=runner.staging)
+    restarted.run_all()
+    return restarted.table(FINAL_ORDERS)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every export writing only inserted or changed keys per upsert; return the mart."""
+    runner = _runner(spark, folder, "incremental", incremental=True)
+    runner.run_all()
+    return runner.table(FINAL_ORDERS)
+
+
+def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and warehouse table: keys each non-empty upsert inserted, changed or left as they were."""
+    from orderhouse.plans.runner import change_counts_frame
+
+    runner = _runner(spark, folder, "changes")
+    runner.run_all()
+    return change_counts_frame(spark, runner.run_log())
+
+
+def warehouse_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the seven warehouse tables when absent and describe them as stored."""
+    from orderhouse.schemas import MAX_CHARS, WAREHOUSE_TABLES
+
+    runner = _runner(spark, folder, "schema")
+    runner.create_tables()
+    rows = []
+    for spec in WAREHOUSE_TABLES:
+        stored = runner.table(spec).schema
+        for pos, f in enumerate(stored.fields, start=1):
+            width = MAX_CHARS.get(f.name, 50) if f.dataType.simpleString() == "string" else None
+            rows.append((spec.name, pos, f.name, f.dataType.simpleString(), width, f.name in spec.key))
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, max_chars int, primary_key boolean"
+    )

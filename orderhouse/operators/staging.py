@@ -347,7 +347,11 @@ def staging_violations(staging: Staging) -> DataFrame:
     ``missing_column`` counts the required columns absent from the
     header; every other rule counts rows, each row once per rule.
     """
-    v = staging.verdicts
+    return violations_of(staging.verdicts)
+
+
+def violations_of(v: DataFrame) -> DataFrame:
+    """Per-file verdicts stacked into one row per (file, rule) with violations."""
     stacked = v.select(
         "export_id",
         "feed",
