@@ -34,9 +34,43 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
     return read_landing(spark, folder)
 
 
+# Staged snapshots and replay plans per landing, kept for the life of a
+# session. A landing is identified by its folder and the size and
+# modification time of each landed table, so new or changed files are
+# staged again; jobs that run on the same landing share one staging pass,
+# as downstream jobs share a staging table.
+_STAGED: dict = {}
+
+
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    parts = []
+    for name in ("feed_manifest", "customer_feed", "order_feed", "order_item_feed"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        for st in fs.listStatus(path):
+            parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (id(spark), folder, tuple(sorted(parts)))
+
+
+def _staged(spark: SparkSession, folder: str) -> tuple[Landing, S.Staging]:
+    key = _fingerprint(spark, folder)
+    if key not in _STAGED:
+        landing = _landing(spark, folder)
+        _STAGED.clear()
+        _STAGED[key] = (landing, S.build_staging(landing), {})
+    landing, staging, _ = _STAGED[key]
+    return landing, staging
+
+
 def _replayed(spark: SparkSession, folder: str) -> Replay:
-    landing = _landing(spark, folder)
-    return replay(landing, S.build_staging(landing))
+    landing, staging = _staged(spark, folder)
+    plans = _STAGED[_fingerprint(spark, folder)][2]
+    if "replay" not in plans:
+        plans["replay"] = replay(landing, staging)
+    return plans["replay"]
 
 
 # ------------------------------------------------------------- landing and staging
@@ -54,32 +88,27 @@ def header_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Typed customers of every passing customers file of a runnable export."""
-    landing = _landing(spark, folder)
-    return S.build_staging(landing).staged(CUSTOMERS)
+    return _staged(spark, folder)[1].staged(CUSTOMERS)
 
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders of every passing orders file of a runnable export."""
-    landing = _landing(spark, folder)
-    return S.build_staging(landing).staged(ORDERS)
+    return _staged(spark, folder)[1].staged(ORDERS)
 
 
 def stage_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Typed order lines of every passing items file of a runnable export."""
-    landing = _landing(spark, folder)
-    return S.build_staging(landing).staged(ITEMS)
+    return _staged(spark, folder)[1].staged(ITEMS)
 
 
 def staging_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file and staging rule, the number of rows breaking it."""
-    landing = _landing(spark, folder)
-    return S.staging_violations(S.build_staging(landing))
+    return S.staging_violations(_staged(spark, folder)[1])
 
 
 def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw feed row that breaks a staging rule, with the rules it breaks."""
-    landing = _landing(spark, folder)
-    return S.quarantine(S.build_staging(landing))
+    return S.quarantine(_staged(spark, folder)[1])
 
 
 def zip_prefix_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,14 +138,13 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per export: raw row counts and staged money totals."""
-    landing = _landing(spark, folder)
-    return H.export_control_totals(landing, S.build_staging(landing))
+    landing, staging = _staged(spark, folder)
+    return H.export_control_totals(landing, staging)
 
 
 def order_item_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per export and order: staged line count and price sum."""
-    landing = _landing(spark, folder)
-    return H.order_item_totals(S.build_staging(landing))
+    return H.order_item_totals(_staged(spark, folder)[1])
 
 
 def order_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +159,8 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders first staged after the first export landing after their purchase."""
-    landing = _landing(spark, folder)
-    return H.late_arrival_orders(landing.manifest, S.build_staging(landing).staged(ORDERS))
+    landing, staging = _staged(spark, folder)
+    return H.late_arrival_orders(landing.manifest, staging.staged(ORDERS))
 
 
 def delivery_delay_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +365,8 @@ def _runner(spark: SparkSession, folder: str, purpose: str, incremental: bool =
     from orderhouse.plans.runner import WarehouseRunner
     from orderhouse.session import fresh_folder
 
-    landing = _landing(spark, folder)
-    return WarehouseRunner(spark, fresh_folder(spark, purpose), landing, incremental=incremental)
+    landing, staging = _staged(spark, folder)
+    return WarehouseRunner(spark, fresh_folder(spark, purpose), landing, staging=staging, incremental=incremental)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

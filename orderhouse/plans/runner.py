@@ -5,14 +5,14 @@ Each run of export ``k``:
 1. skips the export when a feed file did not land, naming the missing files;
 2. creates the seven tables when absent;
 3. stages its three files; if any breaks a staging rule the run changes nothing;
-4. replaces the three staging tables;
-5. upserts the export's customer dimension rows;
-6. checks that every order's customer is in the stored dimension; any
+4. replaces the three staging tables and upserts the export's customer
+   dimension rows (two independent writes, run as concurrent jobs);
+5. checks that every order's customer is in the stored dimension; any
    orphan order ends the run here (the dimension stays upserted);
-7. upserts the order facts, then the lines whose order is stored
-   (counting the orphan lines it drops);
-8. upserts the mart: every stored order fact with its stored customer;
-9. validates the stored mart and records the run as complete.
+6. upserts the order facts; then, concurrently, the lines whose order is
+   stored (counting the orphan lines it drops) and the mart: every
+   stored order fact with its stored customer;
+7. validates the stored mart and records the run as complete.
 
 Every table write publishes a new version (``orderhouse.sources.tables``),
 so a failed or interrupted step leaves each table at its previous
@@ -29,6 +29,7 @@ runs then take their export's rows from that pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,11 +150,15 @@ class WarehouseRunner:
         customers = self._staged(CUSTOMERS, k)
         orders = self._staged(ORDERS, k)
         items = self._staged(ITEMS, k)
-        self._replace_staging(k, {CUSTOMERS: customers, ORDERS: orders, ITEMS: items})
-        self._stop(k, "staging", stop_at)
 
+        # The staging tables and the dimension are independent writes: run them as concurrent jobs.
         dim_rows = W.align(W.dim_customer_rows(customers, orders, items), DIM_CUSTOMER)
-        res = self._upsert(DIM_CUSTOMER, dim_rows)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            staged = pool.submit(self._replace_staging, k, {CUSTOMERS: customers, ORDERS: orders, ITEMS: items})
+            dim = pool.submit(self._upsert, DIM_CUSTOMER, dim_rows)
+            staged.result()
+            res = dim.result()
+        self._stop(k, "staging", stop_at)
         rec.dim_rows = res.submitted
         rec.changes["dim_customer"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "dim_customer", stop_at)
@@ -162,6 +167,7 @@ class WarehouseRunner:
         orphans = (
             orders.where(F.col("customer_id").isNotNull())
             .join(dim_keys, "customer_id", "left_anti")
+            .limit(1)
             .count()
         )
         if orphans:
@@ -174,19 +180,21 @@ class WarehouseRunner:
         rec.changes["fact_order"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order", stop_at)
 
-        stored_orders = self.table(FACT_ORDER).select("order_id")
-        kept = W.align(items.join(stored_orders, "order_id", "left_semi"), FACT_ORDER_ITEM)
-        res = self._upsert(FACT_ORDER_ITEM, kept)
+        # Lines and mart both read the stored order fact and nothing else the other writes.
+        stored_orders = self.table(FACT_ORDER)
+        kept = W.align(items.join(stored_orders.select("order_id"), "order_id", "left_semi"), FACT_ORDER_ITEM)
+        mart = W.mart_rows(stored_orders, self.table(DIM_CUSTOMER))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            lines = pool.submit(self._upsert, FACT_ORDER_ITEM, kept)
+            marts = pool.submit(self._upsert, FINAL_ORDERS, mart)
+            res, mres = lines.result(), marts.result()
         rec.fact_order_item_rows = res.submitted
         # A staged file stages all its rows, so the lines not kept are the orphans.
         rec.orphan_items = self.staging.file_rows.get((k, ITEMS), 0) - res.submitted
         rec.changes["fact_order_item"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order_item", stop_at)
-
-        mart = W.mart_rows(self.table(FACT_ORDER), self.table(DIM_CUSTOMER))
-        res = self._upsert(FINAL_ORDERS, mart)
-        rec.final_orders_rows = res.submitted
-        rec.changes["final_orders"] = [res.inserted, res.updated, res.unchanged]
+        rec.final_orders_rows = mres.submitted
+        rec.changes["final_orders"] = [mres.inserted, mres.updated, mres.unchanged]
         self._stop(k, "final_orders", stop_at)
 
         failure = Q.first_failure(self.table(FINAL_ORDERS))
