@@ -38,6 +38,7 @@ from orderhouse.schemas import (
     RULES,
     STAGING_TABLES,
 )
+from orderhouse.session import checkpoint_root
 from orderhouse.sources.feeds import Landing, bound_rows, feed_files, feed_set_check
 
 ROW_RULES = [r for r in RULES if r != "missing_column"]
@@ -298,6 +299,7 @@ def build_staging(landing: Landing, materialize: bool = True) -> Staging:
     """
     judged = {f: judged_rows(landing, f) for f in FEEDS}
     if materialize:
+        checkpoint_root(landing.manifest.sparkSession)
         for df in judged.values():
             df.persist()
     verdicts = None
