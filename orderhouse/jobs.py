@@ -353,6 +353,15 @@ def shared_person_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return R.shared_person_accounts(_tables(spark, folder)["dim_customer"])
 
 
+def state_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return R.state_revenue_monthly(_tables(spark, folder)["final_orders"])
+
+
+def seller_orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    r = _replayed(spark, folder)
+    return R.seller_orphan_lines(r.orphan_items, r.kept_items)
+
+
 def row_count(df: DataFrame) -> int:
     """Rows of a DataFrame, for logs."""
     return df.agg(F.count(F.lit(1))).first()[0]

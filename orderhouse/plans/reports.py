@@ -370,3 +370,39 @@ def approx_monthly_distinct_products(fact_order_item: DataFrame, fact_order: Dat
             F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate"),
         )
     )
+
+
+def state_revenue_monthly(final_orders: DataFrame) -> DataFrame:
+    """Per verbatim customer state and purchase month: orders, accounts and revenue from the mart."""
+    return (
+        final_orders.withColumn("month", month_start(F.col("order_date")))
+        .groupBy("customer_state", "month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("order_revenue").cast("decimal(22,2)").alias("revenue"),
+        )
+    )
+
+
+def seller_orphan_lines(orphan_items: DataFrame, kept_items: DataFrame) -> DataFrame:
+    """Per seller: staged lines dropped for lack of a stored order, beside lines loaded.
+
+    Shows which sellers send lines for orders that never arrive. Both
+    counts are partial aggregations keyed by seller, so the hot
+    marketplace seller costs one row per partition.
+    """
+    dropped = orphan_items.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orphan_lines"), F.sum("price").cast("decimal(20,2)").alias("orphan_value")
+    )
+    loaded = kept_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("loaded_lines"))
+    joined = dropped.join(loaded, "seller_id", "left")
+    return joined.select(
+        "seller_id",
+        "orphan_lines",
+        "orphan_value",
+        F.coalesce(F.col("loaded_lines"), F.lit(0)).alias("loaded_lines"),
+        (F.col("orphan_lines") / (F.col("orphan_lines") + F.coalesce(F.col("loaded_lines"), F.lit(0)))).alias(
+            "orphan_share"
+        ),
+    )
