@@ -38,7 +38,7 @@ from orderhouse.schemas import (
     RULES,
     STAGING_TABLES,
 )
-from orderhouse.session import checkpoint_root
+from orderhouse.session import fresh_folder
 from orderhouse.sources.feeds import Landing, bound_rows, feed_files, feed_set_check
 
 ROW_RULES = [r for r in RULES if r != "missing_column"]
@@ -292,14 +292,14 @@ def build_staging(landing: Landing, materialize: bool = True) -> Staging:
 
     One job judges the three feeds and rolls the rule counts up per file
     (one small row per file reaches the driver). With ``materialize`` the
-    judged rows, cached by that job, are then written to the session's
-    reliable checkpoint folder, so later steps read them from there
-    instead of judging the feeds again, and a lost executor never sends
-    them back to the raw feeds.
+    judged rows, cached by that job, are then written as a Parquet
+    staging area under the session's shared checkpoint folder. Later steps read only the columns and exports they
+    need from there, instead of judging the feeds again, and a lost
+    executor never sends them back to the raw feeds.
     """
     judged = {f: judged_rows(landing, f) for f in FEEDS}
+    spark = landing.manifest.sparkSession
     if materialize:
-        checkpoint_root(landing.manifest.sparkSession)
         for df in judged.values():
             df.persist()
     verdicts = None
@@ -308,11 +308,11 @@ def build_staging(landing: Landing, materialize: bool = True) -> Staging:
         verdicts = v if verdicts is None else verdicts.unionByName(v)
     verdict_rows = verdicts.collect()
     if materialize:
+        area = fresh_folder(spark, "staging")
         cached = judged
-        judged = {f: df.checkpoint(eager=True) for f, df in cached.items()}
+        judged = {f: written(df, f"{area}/{f.split('.')[0]}") for f, df in cached.items()}
         for df in cached.values():
             df.unpersist()
-    spark = landing.manifest.sparkSession
     verdicts = spark.createDataFrame(verdict_rows, verdicts.schema)
     passes = {(r["export_id"], r["feed"]): r["passes"] for r in verdict_rows}
     exports = [
@@ -329,6 +329,18 @@ def build_staging(landing: Landing, materialize: bool = True) -> Staging:
     return Staging(landing, judged, verdicts, sorted(exports, key=lambda e: e.export_id), file_rows)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write judged rows as Parquet and read them back with the same schema.
+
+    Rows are sorted by export within each task, so the row-group
+    statistics let a filter on ``export_id`` skip other exports' data
+    without splitting the area into one folder per export (the first
+    export alone holds a large share of all rows).
+    """
+    df.sortWithinPartitions("export_id").write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the reliable checkpoint folder and continue from there.
 

@@ -57,7 +57,8 @@ def dim_customer_rows(customers: DataFrame, orders: DataFrame, items: DataFrame)
     exact distinct count without a distinct aggregation. Customers
     without orders get NULL dates, 0 and 0.00; the zip is dropped.
     """
-    revenue = items.groupBy(BATCH, "order_id").agg(F.sum("price").alias("order_revenue"))
+    # The same per-order totals as the order fact, so one plan computes them once.
+    revenue = order_item_totals(items).select(BATCH, "order_id", F.col("items_subtotal").alias("order_revenue"))
     per_order = orders.select(
         BATCH,
         "order_id",
