@@ -341,20 +341,6 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and continue from there.
-
-    The rows are cached while the checkpoint is written, so the plan is
-    computed once rather than once for the action and again for the
-    checkpoint file; the cache is dropped as soon as the files exist.
-    """
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def staging_violations(staging: Staging) -> DataFrame:
     """Per landed file and rule, the number of rows breaking it (files of skipped exports too).
 

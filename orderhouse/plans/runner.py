@@ -20,7 +20,9 @@ complete version, and a restart continues with the first export that
 has no completion record; an interrupted run is redone in full, which
 upserts make harmless. An upsert that changes nothing writes nothing,
 so a repeated run leaves every table as it was. In incremental mode an
-upsert publishes only the keys it inserts or changes.
+upsert publishes only the keys it inserts or changes, and the mart
+re-evaluates only orders upserted by the run or whose customer changed
+since the last mart upsert.
 
 Staging judges every landed file in one parallel pass up front (files
 are judged independently, so this equals judging them run by run); the
@@ -183,7 +185,10 @@ class WarehouseRunner:
         # Lines and mart both read the stored order fact and nothing else the other writes.
         stored_orders = self.table(FACT_ORDER)
         kept = W.align(items.join(stored_orders.select("order_id"), "order_id", "left_semi"), FACT_ORDER_ITEM)
-        mart = W.mart_rows(stored_orders, self.table(DIM_CUSTOMER))
+        mart_facts = stored_orders
+        if self.incremental:
+            mart_facts = self._mart_candidates(k, stored_orders, fact_rows)
+        mart = W.mart_rows(mart_facts, self.table(DIM_CUSTOMER))
         with ThreadPoolExecutor(max_workers=2) as pool:
             lines = pool.submit(self._upsert, FACT_ORDER_ITEM, kept)
             marts = pool.submit(self._upsert, FINAL_ORDERS, mart)
@@ -205,6 +210,32 @@ class WarehouseRunner:
 
     # ------------------------------------------------------------ steps
 
+    def _mart_candidates(self, k: int, stored_orders: DataFrame, fact_rows: DataFrame) -> DataFrame:
+        """Stored order facts whose mart row can have changed since the last mart upsert.
+
+        A mart row changes only when its order was upserted by this run or
+        its customer's dimension row was upserted since the last applied
+        run (runs stopped at the key check upsert the dimension without
+        rebuilding the mart). Other rows are left as stored.
+        """
+        since = [k]
+        for rec in reversed(self.run_log()):
+            if rec.export_id >= k:
+                continue
+            if rec.outcome == "applied":
+                break
+            if rec.outcome == "fact_order_failed":
+                since.append(rec.export_id)
+        customers = (
+            self.staging.staged(CUSTOMERS, require_all_files=True)
+            .where(F.col("export_id").isin(since))
+            .select("customer_id")
+            .distinct()
+        )
+        by_order = stored_orders.join(fact_rows.select("order_id"), "order_id", "left_semi")
+        by_customer = stored_orders.join(customers, "customer_id", "left_semi")
+        return by_order.unionByName(by_customer).dropDuplicates(["order_id"])
+
     def _staged(self, feed: str, k: int) -> DataFrame:
         return self.staging.staged(feed, require_all_files=True).where(F.col("export_id") == F.lit(k))
 
