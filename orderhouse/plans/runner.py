@@ -189,9 +189,10 @@ class WarehouseRunner:
         if self.incremental:
             mart_facts = self._mart_candidates(k, stored_orders, fact_rows)
         mart = W.mart_rows(mart_facts, self.table(DIM_CUSTOMER))
+        checks = {} if self.incremental else _mart_checks()
         with ThreadPoolExecutor(max_workers=2) as pool:
             lines = pool.submit(self._upsert, FACT_ORDER_ITEM, kept)
-            marts = pool.submit(self._upsert, FINAL_ORDERS, mart)
+            marts = pool.submit(self._upsert, FINAL_ORDERS, mart, checks)
             res, mres = lines.result(), marts.result()
         rec.fact_order_item_rows = res.submitted
         # A staged file stages all its rows, so the lines not kept are the orphans.
@@ -202,7 +203,11 @@ class WarehouseRunner:
         rec.changes["final_orders"] = [mres.inserted, mres.updated, mres.unchanged]
         self._stop(k, "final_orders", stop_at)
 
-        failure = Q.first_failure(self.table(FINAL_ORDERS))
+        if checks:
+            # The merged rows are the whole stored mart, so their counters are its checks.
+            failure = next((rule for _, rule in Q.MART_RULES if mres.checks[rule] > 0), None)
+        else:
+            failure = Q.first_failure(self.table(FINAL_ORDERS))
         rec.validation_passed = failure is None
         rec.first_failure = failure
         self._stop(k, "validate", stop_at)
@@ -248,8 +253,12 @@ class WarehouseRunner:
             self.store.write(STAGING_TABLES[feed], df)
         self.store.write_text(f"{self.store.root}/{PROGRESS}_staging/current", str(k))
 
-    def _upsert(self, spec: TableSpec, source: DataFrame) -> U.UpsertResult:
-        """Upsert ``source`` into ``spec``; write only when a key is inserted or changed."""
+    def _upsert(self, spec: TableSpec, source: DataFrame, checks: dict | None = None) -> U.UpsertResult:
+        """Upsert ``source`` into ``spec``; write only when a key is inserted or changed.
+
+        ``checks`` adds named aggregate columns computed over the merged
+        rows in the same job as the change counts.
+        """
         target = self.table(spec)
         if self.incremental:
             rows = U.classify(target, source, spec)
@@ -257,8 +266,12 @@ class WarehouseRunner:
             rows = U.merged(target, source, spec)
         rows = rows.persist()
         try:
-            counts = {r["_change"]: r["count"] for r in rows.groupBy("_change").count().collect()}
-            res = U.UpsertResult(counts.get("inserted", 0), counts.get("updated", 0), counts.get("unchanged", 0))
+            change = F.col("_change")
+            aggs = [F.count_if(change == F.lit(c)).alias(c) for c in U.CHANGES]
+            aggs += [col.alias(name) for name, col in (checks or {}).items()]
+            row = rows.agg(*aggs).first()
+            res = U.UpsertResult(row["inserted"], row["updated"], row["unchanged"])
+            res.checks = {name: row[name] for name in (checks or {})}
             if res.changed:
                 if self.incremental:
                     self.store.write(spec, rows.where(F.col("_change").isin("inserted", "updated")), "delta")
@@ -285,6 +298,17 @@ class WarehouseRunner:
         return out
 
 
+def _mart_checks() -> dict:
+    """The mart rules as aggregate columns over the whole mart."""
+    return {
+        "not_empty": F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)),
+        "order_id_not_null": F.count_if(F.col("order_id").isNull()),
+        "customer_id_not_null": F.count_if(F.col("customer_id").isNull()),
+        "num_items_non_negative": F.count_if(F.col("num_items") < 0),
+        "order_revenue_non_negative": F.count_if(F.col("order_revenue") < 0),
+    }
+
+
 def _ok_attr(feed: str) -> str:
     return {CUSTOMERS: "customers_ok", ORDERS: "orders_ok", ITEMS: "items_ok"}[feed]
 
