@@ -165,19 +165,21 @@ class WarehouseRunner:
         rec.changes["dim_customer"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "dim_customer", stop_at)
 
+        # The key check and the preparation of the fact upsert run as concurrent jobs;
+        # the prepared fact version is published only when the check passes.
         dim_keys = self.table(DIM_CUSTOMER).select("customer_id")
-        orphans = (
-            orders.where(F.col("customer_id").isNotNull())
-            .join(dim_keys, "customer_id", "left_anti")
-            .limit(1)
-            .count()
-        )
+        check = orders.where(F.col("customer_id").isNotNull()).join(dim_keys, "customer_id", "left_anti").limit(1)
+        fact_rows = W.align(W.fact_order_rows(orders, items), FACT_ORDER)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            orphan_job = pool.submit(check.count)
+            fact_job = pool.submit(self._prepare, FACT_ORDER, fact_rows)
+            orphans = orphan_job.result()
+            prepared, res = fact_job.result()
         if orphans:
+            prepared.unpersist()
             rec.outcome = "fact_order_failed"
             return self._finish(rec)
-
-        fact_rows = W.align(W.fact_order_rows(orders, items), FACT_ORDER)
-        res = self._upsert(FACT_ORDER, fact_rows)
+        self._commit(FACT_ORDER, prepared, res)
         rec.fact_order_rows = res.submitted
         rec.changes["fact_order"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order", stop_at)
@@ -254,7 +256,13 @@ class WarehouseRunner:
         self.store.write_text(f"{self.store.root}/{PROGRESS}_staging/current", str(k))
 
     def _upsert(self, spec: TableSpec, source: DataFrame, checks: dict | None = None) -> U.UpsertResult:
-        """Upsert ``source`` into ``spec``; write only when a key is inserted or changed.
+        """Upsert ``source`` into ``spec``; write only when a key is inserted or changed."""
+        rows, res = self._prepare(spec, source, checks)
+        self._commit(spec, rows, res)
+        return res
+
+    def _prepare(self, spec: TableSpec, source: DataFrame, checks: dict | None = None):
+        """Merge ``source`` with the stored rows (cached) and count the changes; nothing is written.
 
         ``checks`` adds named aggregate columns computed over the merged
         rows in the same job as the change counts.
@@ -265,13 +273,21 @@ class WarehouseRunner:
         else:
             rows = U.merged(target, source, spec)
         rows = rows.persist()
+        change = F.col("_change")
+        aggs = [F.count_if(change == F.lit(c)).alias(c) for c in U.CHANGES]
+        aggs += [col.alias(name) for name, col in (checks or {}).items()]
         try:
-            change = F.col("_change")
-            aggs = [F.count_if(change == F.lit(c)).alias(c) for c in U.CHANGES]
-            aggs += [col.alias(name) for name, col in (checks or {}).items()]
             row = rows.agg(*aggs).first()
-            res = U.UpsertResult(row["inserted"], row["updated"], row["unchanged"])
-            res.checks = {name: row[name] for name in (checks or {})}
+        except Exception:
+            rows.unpersist()
+            raise
+        res = U.UpsertResult(row["inserted"], row["updated"], row["unchanged"])
+        res.checks = {name: row[name] for name in (checks or {})}
+        return rows, res
+
+    def _commit(self, spec: TableSpec, rows: DataFrame, res: U.UpsertResult) -> None:
+        """Publish prepared rows as the table's next version when anything changed."""
+        try:
             if res.changed:
                 if self.incremental:
                     self.store.write(spec, rows.where(F.col("_change").isin("inserted", "updated")), "delta")
@@ -281,7 +297,6 @@ class WarehouseRunner:
                     self.store.write(spec, rows, "full")
         finally:
             rows.unpersist()
-        return res
 
     def _finish(self, rec: RunRecord) -> RunRecord:
         self.log.append(rec)
