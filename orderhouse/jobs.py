@@ -362,11 +362,6 @@ def seller_orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return R.seller_orphan_lines(r.orphan_items, r.kept_items)
 
 
-def row_count(df: DataFrame) -> int:
-    """Rows of a DataFrame, for logs."""
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 # ------------------------------------------------------------- stored warehouse jobs
 
 

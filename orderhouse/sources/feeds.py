@@ -122,11 +122,6 @@ def bound_rows(landing: Landing, feed: str) -> DataFrame:
     )
 
 
-def export_ids(manifest: DataFrame) -> DataFrame:
-    """Distinct export ids of the manifest."""
-    return manifest.select("export_id").distinct()
-
-
 def feed_set_check(manifest: DataFrame) -> DataFrame:
     """Per export: required feed files that did not land, sorted, and whether the run may proceed.
 
