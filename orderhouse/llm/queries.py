@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .context_tree import score_texts
 from .host_rules import judge_documents
+from .language import identify_languages
 from .mixture import mix_sources
 from .packing import pack_documents
 from .sharding import shard_documents
@@ -41,3 +43,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all other vectors."""
     return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from the checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; one fold in five is never learned from."""
+    docs = _table(spark, folder, "documents")
+    found = identify_languages(docs, docs.where(_fold(5) != 0))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; one fold in ten is never learned from."""
+    scored = score_texts(_table(spark, folder, "documents"), _fold(10) != 0)
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
