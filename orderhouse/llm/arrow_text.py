@@ -89,3 +89,27 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, values.dtype if values.dtype.kind != "b" else np.int64)
     np.cumsum(values, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def shingles(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct runs of ``size`` words as sorted hashes, and where each text's begin.
+
+    A text of fewer words has one run of all its words; that without any word is 0.
+    """
+    data, offsets = texts(column)
+    starts, ends, bounds = words(data, offsets)
+    word = Spans(data).hashes(starts, ends)
+    count = np.diff(bounds)
+    runs = np.maximum(count - size + 1, 1)
+    text_no = np.repeat(np.arange(len(count)), runs)
+    first = np.arange(len(text_no)) - np.repeat(np.cumsum(runs) - runs, runs) + bounds[:-1][text_no]
+    key = np.zeros(len(first), np.uint64)
+    for k in range(size):
+        inside = first + k < bounds[1:][text_no]
+        key[inside] = key[inside] * np.uint64(0xA0761D6478BD642F) + word[first[inside] + k]
+    key = mixed(key)
+    order = np.lexsort((key, text_no))
+    key, text_no = key[order], text_no[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (text_no[1:] != text_no[:-1])
+    return key[new], np.searchsorted(text_no[new], np.arange(len(count) + 1))

@@ -1,13 +1,13 @@
 """Score texts with a context-tree weighting model of their bytes, beside a word model.
 
-Each byte is eight binary decisions. For every context of 0 to 4 preceding
+Each byte is eight binary decisions. For every context of 0 to 5 preceding
 bytes, each decision has a Krichevsky-Trofimov (KT) estimate from the bits
 seen there in the training texts. The estimates of all depths are mixed
 with the weights that context-tree weighting gives them: at each node, how
 well its own estimate codes the training bits against the nodes below it.
 
 A context is followed further back only if it makes up at least one in
-``2 ** 15`` of all training bytes, so at most that many contexts exist at
+``2 ** 16`` of all training bytes, so at most that many contexts exist at
 each depth, however large the corpus is.
 """
 
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .arrow_text import LOWER, Spans, sums, text_slices, texts, words
 from .storage import saved
 
-DEPTH = 4
-LEAST_SHARE = 1 << 15
+DEPTH = 5
+LEAST_SHARE = 1 << 16
 FREQUENT_SHARE = 1 << 20
 PAD = "\0" * DEPTH
 WORD, GRAM = 0, 1

@@ -10,6 +10,7 @@ from .language import identify_languages
 from .mixture import mix_sources
 from .packing import pack_documents
 from .sharding import shard_documents
+from .similar_texts import similar_texts
 from .top_inner_products import top_inner_products
 
 
@@ -61,3 +62,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of every document; one fold in ten is never learned from."""
     scored = score_texts(_table(spark, folder, "documents"), _fold(10) != 0)
     return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many others it is similar to."""
+    return similar_texts(_table(spark, folder, "documents"))
