@@ -14,6 +14,12 @@ def _to_least(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _is_done(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none of its own."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    return ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least")).where("up > 1 OR up = 1 AND least = 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (a, b); a component is named by its least node.
 
@@ -22,16 +28,11 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of the number of nodes, not with the length of chains.
     """
     links = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _is_done(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _to_least(saved(large, "large"))
         pair = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
         links = saved(small.select(pair.alias("p")).select("p.a", "p.b").where("a != b").distinct(), "links")
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            break
-        before = now
     names = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(names)
