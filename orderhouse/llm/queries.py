@@ -9,6 +9,7 @@ from .host_rules import judge_documents
 from .language import identify_languages
 from .mixture import mix_sources
 from .packing import pack_documents
+from .repeats import remove_repeats
 from .sharding import shard_documents
 from .similar_texts import similar_texts
 from .top_inner_products import top_inner_products
@@ -67,3 +68,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many others it is similar to."""
     return similar_texts(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier."""
+    return remove_repeats(_table(spark, folder, "documents"))
