@@ -246,7 +246,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = saved(_counted(docs.where(training)), "text-counts")
     known_words = counts.where(F.col("kind") == WORD)
     tokens, distinct = known_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = known_words.where(F.col("n") * FREQUENT_SHARE >= tokens).select("key", "n").toArrow()
+    often = (F.col("n") * FREQUENT_SHARE >= tokens) | (F.col("key") == END)
+    frequent = known_words.where(often).select("key", "n").toArrow()
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(
         (Table(frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(np.int64), 0), _tree(counts))
@@ -280,7 +281,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             )
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, SCORED)
-    rare = known_words.where(F.col("n") * FREQUENT_SHARE < tokens).select("key", F.col("n").alias("seen"))
+    rare = known_words.where(~often).select("key", F.col("n").alias("seen"))
     log10 = F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / F.lit(whole)) if whole else F.lit(0.0)
     return (
         parts.join(rare, "key", "left")

@@ -132,6 +132,34 @@ def sampled_texts(labelled: DataFrame, per_language: int) -> list[tuple[str, str
     return sorted((r.text, r.lang) for r in labelled.where(keep).select("text", "lang").collect())
 
 
+def _judged(part: pa.RecordBatch, model: Classifier | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and whether it is rejected, of each text."""
+    lettered = pc.fill_null(pc.match_substring_regex(part["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    names, scores = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
+    if model is None:
+        return names, scores, np.ones(len(part), bool)
+    p = model.probabilities(model.logits(*texts(part["text"])))
+    names[lettered] = np.array(model.languages, object)[p.argmax(axis=1)][lettered]
+    scores[lettered] = p.max(axis=1)[lettered]
+    return names, scores, ~lettered | (scores < model.limit)
+
+
+def fitted(labelled: DataFrame, per_language: int) -> Classifier | None:
+    """A classifier fitted to about ``per_language`` labelled texts of each language at most."""
+    return train(sampled_texts(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), per_language))
+
+
+def drop_unidentified(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language ``identify_languages`` would not reject."""
+    model = fitted(labelled, per_language)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            yield part.filter(pa.array(~_judged(part, model)[2]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) -> DataFrame:
     """The language of every document: doc_id, lang_pred, score, rejected.
 
@@ -142,19 +170,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     classifier is fitted to about ``per_language`` labelled texts of each
     language at most; every document is judged by its whole text.
     """
-    model = train(sampled_texts(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), per_language))
+    model = fitted(labelled, per_language)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            lettered = pc.fill_null(pc.match_substring_regex(part["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            names, scores = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
-            rejected = np.ones(len(part), bool)
-            if model is not None:
-                p = model.probabilities(model.logits(*texts(part["text"])))
-                best = p.max(axis=1)
-                names[lettered] = np.array(model.languages, object)[p.argmax(axis=1)][lettered]
-                scores[lettered] = best[lettered]
-                rejected = ~lettered | (best < model.limit)
+            names, scores, rejected = _judged(part, model)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, PREDICTED)

@@ -12,6 +12,7 @@ from .packing import pack_documents
 from .repeats import remove_repeats
 from .sharding import shard_documents
 from .similar_texts import similar_texts
+from .site_style import extract_main_text
 from .top_inner_products import top_inner_products
 
 
@@ -73,3 +74,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier."""
     return remove_repeats(_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages"))

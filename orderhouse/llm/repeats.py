@@ -34,7 +34,7 @@ SAMPLE, TEXT, SUFFIX = 0, 1, 2
 BLOCK = "block long, doc_ids binary, lengths binary, data binary"
 DEALT = "block long, kind int, bucket int, keys binary, docs binary"
 ANSWER = "block long, kind int, bucket int, n int, tied binary"
-CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
 
 
 def _pack(sorted_keys: np.ndarray) -> bytes:
@@ -154,8 +154,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
     UTF-8 bytes, a null text is empty, and strings never span documents.
     Earlier means a smaller doc_id, or the same document and a smaller start;
     strings are judged on the input. Returns doc_id, n_bytes, n_removed,
-    n_spans (runs removed), kept_sha256 and, on request, the kept bytes. Rows
-    that share a doc_id are not earlier than each other. An empty table gives
+    n_spans (runs removed), kept_sha256 of the remaining bytes and, on request,
+    these as text, without characters of which only a part remains. Rows that share a doc_id are not earlier than each other. An empty table gives
     an empty result.
     """
     if length < 2 * PERIOD:
@@ -199,9 +199,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
                 own = gone[a:b]
                 kept = block.data[a:b][~own].tobytes()
                 spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                rows.append((doc_id, int(b - a), int(b - a) - len(kept), spans, sha256(kept).hexdigest(), kept if with_text else None))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                rows.append((doc_id, int(b - a), int(b - a) - len(kept), spans, sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     def answers(dealt: DataFrame, name: str) -> DataFrame:
         sorted_buckets = dealt.groupBy("kind", "bucket").applyInArrow(_sort_bucket, ANSWER)
@@ -212,4 +212,4 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
     ranked = blocks.join(answers(blocks.mapInArrow(deal_samples, DEALT), "answers"), "block", "left")
     sorted_suffixes = answers(ranked.mapInArrow(deal_suffixes, DEALT), "more")
     cleaned = ranked.join(sorted_suffixes, "block", "left").mapInArrow(clean, CLEANED)
-    return cleaned if with_text else cleaned.drop("kept")
+    return cleaned if with_text else cleaned.drop("text")
