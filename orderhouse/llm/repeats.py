@@ -24,6 +24,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from .arrow_text import Spans, text_slices, texts
@@ -37,16 +38,23 @@ ANSWER = "block long, kind int, bucket int, n int, tied binary"
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers stored byte by byte, so that their nearly equal high bytes compress."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def _restored(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def _pack(sorted_keys: np.ndarray) -> bytes:
-    """Differences of sorted keys, byte by byte, so that the empty high bytes compress."""
-    steps = np.diff(sorted_keys, prepend=sorted_keys.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(steps), -1).T.tobytes()
+    """Sorted keys as their differences, which are small."""
+    return _squeezed(np.diff(sorted_keys, prepend=sorted_keys.dtype.type(0)))
 
 
 def _unpack(data: bytes, dtype: type) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
-    return np.cumsum(steps, dtype=dtype)
+    return np.cumsum(_restored(data, dtype), dtype=dtype)
 
 
 class Block:
@@ -56,7 +64,7 @@ class Block:
         self.number, self.length, self.bits = row["block"], length, bits
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(np.frombuffer(row["lengths"], np.int64))])
-        self.data = np.frombuffer(row["data"], np.uint8)
+        self.data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
         self.spans = Spans(self.data)
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +109,7 @@ class Block:
                 part = unique[a:b]
                 if docs is None:
                     part = (part >> np.uint64(32 - bits)).astype(np.uint32)
-                yield self.number, kind, bucket, _pack(part), b"" if docs is None else docs[first[a:b]].view(np.uint8).reshape(-1, 8).T.tobytes()
+                yield self.number, kind, bucket, _pack(part), b"" if docs is None else _squeezed(docs[first[a:b]])
 
     def covered(self, ties: dict[int, np.ndarray]) -> np.ndarray:
         """Which bytes lie in a string of ``length`` bytes that starts earlier too."""
@@ -135,7 +143,7 @@ def _sort_bucket(bucket: pa.Table) -> pa.Table:
     if kind == SAMPLE:
         tied = count[where] > 1
     else:
-        docs = np.concatenate([np.ascontiguousarray(np.frombuffer(r["docs"], np.uint8).reshape(8, -1).T).view(np.int64).ravel() for r in rows])
+        docs = np.concatenate([_restored(r["docs"], np.int64) for r in rows])
         least = np.full(len(count), np.iinfo(np.int64).max)
         np.minimum.at(least, where, docs)
         tied = docs > least[where]
@@ -168,7 +176,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
             number = part["row"][0]
             part = part.sort_by("doc_id")
             data, offsets = texts(part["text"])
-            row = (number.as_py(), part["doc_id"].to_numpy().tobytes(), np.diff(offsets).tobytes(), data.tobytes())
+            row = (number.as_py(), part["doc_id"].to_numpy().tobytes(), np.diff(offsets).tobytes(), zstandard.compress(data.tobytes(), 1))
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["block", "doc_ids", "lengths", "data"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[int, np.ndarray]]]:
