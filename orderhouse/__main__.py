@@ -1,12 +1,15 @@
 """Command line: load landed exports into a stored warehouse.
 
-    python -m orderhouse refresh LANDING_FOLDER WAREHOUSE_FOLDER [--incremental]
+    python -m orderhouse refresh LANDING_FOLDER WAREHOUSE_FOLDER [--incremental] [--csv]
+    python -m orderhouse compact WAREHOUSE_FOLDER
 
 ``LANDING_FOLDER`` holds ``feed_manifest`` and the three feed tables as
-Parquet. Exports already recorded as complete in ``WAREHOUSE_FOLDER`` are
+Parquet or, with ``--csv``, one folder of CSV files per export, named by
+its date. Exports already recorded as complete in ``WAREHOUSE_FOLDER`` are
 skipped, so rerunning after new exports land loads just those, and
 rerunning after a failure resumes where the load stopped. Prints one line
-per run.
+per run, and ends with an error if the mart breaks a rule. ``compact`` folds
+the changes that incremental loads stored into whole tables.
 """
 
 from __future__ import annotations
@@ -17,7 +20,10 @@ import json
 from pyspark.sql import SparkSession
 
 from orderhouse.plans.runner import WarehouseRunner
+from orderhouse.schemas import WAREHOUSE_TABLES
+from orderhouse.sources.csv_files import read_csv_landing
 from orderhouse.sources.feeds import read_landing
+from orderhouse.sources.tables import TableStore
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,12 +33,23 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("landing")
     refresh.add_argument("warehouse")
     refresh.add_argument("--incremental", action="store_true", help="write only inserted or changed keys")
+    refresh.add_argument("--csv", action="store_true", help="the landing folder holds CSV files")
+    compact = sub.add_parser("compact", help="fold stored changes into whole tables")
+    compact.add_argument("warehouse")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("orderhouse-refresh").getOrCreate()
-    runner = WarehouseRunner(spark, args.warehouse, read_landing(spark, args.landing), incremental=args.incremental)
-    for record in runner.run_all():
+    if args.command == "compact":
+        store = TableStore(spark, args.warehouse)
+        for spec in WAREHOUSE_TABLES:
+            store.compact(spec)
+        return
+    landing = (read_csv_landing if args.csv else read_landing)(spark, args.landing)
+    records = WarehouseRunner(spark, args.warehouse, landing, incremental=args.incremental).run_all()
+    for record in records:
         print(json.dumps(record.as_dict(), sort_keys=True))
+    if records and records[-1].validation_passed is False:
+        raise SystemExit(f"export {records[-1].export_id}: the order mart breaks the rule {records[-1].first_failure or 'named by validate_final_orders'}")
 
 
 if __name__ == "__main__":

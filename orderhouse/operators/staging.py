@@ -388,18 +388,12 @@ def quarantine(staging: Staging) -> DataFrame:
     return out
 
 
-def stage_or_raise(staging: Staging, export_id: int) -> None:
-    """Fail an export's staging load, naming each broken rule of each file."""
+def broken_rules(staging: Staging, export_id: int) -> str | None:
+    """Each file of an export with the rules it breaks and how many rows do, or None."""
     bad = (
         staging_violations(staging)
         .where(F.col("export_id") == F.lit(export_id))
         .orderBy("feed", "rule")
         .collect()
     )
-    if bad:
-        detail = "; ".join(f"{r['feed']}: {r['rule']} ({r['violating_rows']})" for r in bad)
-        raise StagingError(f"export {export_id} failed staging: {detail}")
-
-
-class StagingError(RuntimeError):
-    """A landed file broke a staging rule; nothing of its export is loaded."""
+    return "; ".join(f"{r['feed']}: {r['rule']} ({r['violating_rows']})" for r in bad) or None

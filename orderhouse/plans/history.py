@@ -346,7 +346,7 @@ def run_report(replay: Replay) -> DataFrame:
         F.col(BATCH).cast("bigint").alias(BATCH),
         outcome.alias("outcome"),
         n("_dim", reached_dim).alias("dim_rows"),
-        n("_fact", is_applied).alias("fact_order_rows"),
+        n("_fact", reached_dim).alias("fact_order_rows"),
         n("_kept", is_applied).alias("fact_order_item_rows"),
         n("_orph", is_applied).alias("orphan_items"),
         n("_stored", is_applied).alias("final_orders_rows"),

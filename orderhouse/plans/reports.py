@@ -312,11 +312,15 @@ def shared_person_accounts(dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_persons(final_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per order date: exact orders and a HyperLogLog++ estimate of distinct persons."""
+def approx_daily_distinct_persons(final_orders: DataFrame, precision: int = 14) -> DataFrame:
+    """Per order date: exact orders and an estimate of distinct persons.
+
+    The sketch counts small groups exactly and large ones to within about
+    1% at a ``precision`` of 14 bits.
+    """
     return final_orders.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("persons_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", precision)).cast("double").alias("persons_estimate"),
     )
 
 

@@ -26,7 +26,13 @@ since the last mart upsert.
 
 Staging judges every landed file in one parallel pass up front (files
 are judged independently, so this equals judging them run by run); the
-runs then take their export's rows from that pass.
+runs then take their export's rows from that pass. Only exports still to
+be run are staged.
+
+An export that was skipped or failed is run again once its files have
+changed. If newer exports were applied meanwhile, its rows must not
+replace theirs, so the tables are then rebuilt from all landed exports
+by the closed-form replay, which gives what loading in order gives.
 """
 
 from __future__ import annotations
@@ -40,7 +46,9 @@ from pyspark.sql import functions as F
 from orderhouse.operators import quality as Q
 from orderhouse.operators import upsert as U
 from orderhouse.operators import warehouse as W
-from orderhouse.operators.staging import Staging, build_staging
+from orderhouse.operators.staging import Staging, broken_rules, build_staging, quarantine
+from orderhouse.plans.history import run_report
+from orderhouse.plans.replay import replay
 from orderhouse.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -80,6 +88,7 @@ class RunRecord:
     validation_passed: bool | None = None
     first_failure: str | None = None
     changes: dict[str, list[int]] = field(default_factory=dict)
+    files: list[str] = field(default_factory=list)
 
     def as_dict(self) -> dict:
         return dict(self.__dict__)
@@ -95,34 +104,55 @@ class WarehouseRunner:
         landing: Landing,
         staging: Staging | None = None,
         incremental: bool = False,
-        compact_every: int = 8,
     ):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.landing = landing
-        self.staging = staging or build_staging(landing)
+        self.staging = staging
         self.incremental = incremental
-        self.compact_every = compact_every
+        # One row per landed file: which files each export has, and when they landed.
+        self.files: dict[int, list[str]] = {}
+        for f in landing.manifest.select("export_id", "file_path", "landed_at").collect():
+            self.files.setdefault(f["export_id"], []).append(f"{f['file_path']} {f['landed_at']}")
         self.log: list[RunRecord] = []
 
     # ------------------------------------------------------------ driving
 
     def export_ids(self) -> list[int]:
-        return [e.export_id for e in self.staging.exports]
+        return sorted(self.files)
 
     def completed(self) -> set[int]:
-        return {int(name.split("-")[1]) for name in self.store.records(PROGRESS)}
+        """Exports not to be run again: applied ones, and others whose files are still the same."""
+        return {r.export_id for r in self.run_log() if r.outcome == "applied" or r.files == sorted(self.files.get(r.export_id, []))}
 
     def run_all(self, repeat: int = 1, stop_at: tuple[int, str] | None = None, only: list[int] | None = None) -> list[RunRecord]:
         """Run every export without a completion record, in order, each ``repeat`` times."""
         done = self.completed()
-        for k in only or self.export_ids():
-            if k in done:
-                continue
+        pending = [k for k in only or self.export_ids() if k not in done]
+        past = self.run_log()
+        applied = max((r.export_id for r in past if r.outcome == "applied"), default=None)
+        if applied is not None and any(k < applied for k in pending):
+            return self._rebuild()
+        if self.staging is None and pending:
+            # The mart also needs the customers of runs that stopped after the dimension.
+            stopped = [r.export_id for r in past if r.outcome == "fact_order_failed" and r.export_id > (applied or 0)]
+            self.staging = build_staging(self.landing.only_exports(sorted({*pending, *stopped})))
+        for k in pending:
             for _ in range(repeat):
                 self.run_export(k, stop_at)
         return self.log
 
+    def _rebuild(self) -> list[RunRecord]:
+        """Publish the tables and the run log that loading every landed export in order gives."""
+        self.create_tables()
+        whole = replay(self.landing)
+        for spec in (DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS):
+            self.store.write(spec, whole.tables()[spec.name], "full")
+        missing = {k: sorted(set(FEEDS) - {f.rsplit(" ", 2)[0].rsplit("/", 1)[-1] for f in files}) for k, files in self.files.items()}
+        for row in run_report(whole).orderBy("export_id").collect():
+            self._finish(RunRecord(**row.asDict(), missing=missing[row["export_id"]]))
+        return self.log
+
     def table(self, spec: TableSpec) -> DataFrame:
         return self.store.read(spec)
 
@@ -147,6 +177,8 @@ class WarehouseRunner:
         self.create_tables()
         if not status.staging_ok:
             rec.outcome = "staging_failed"
+            rec.first_failure = broken_rules(self.staging, k)
+            self.store.write_aside("quarantine", quarantine(self.staging).where(F.col("export_id") == F.lit(k)))
             return self._finish(rec)
 
         customers = self._staged(CUSTOMERS, k)
@@ -175,12 +207,12 @@ class WarehouseRunner:
             fact_job = pool.submit(self._prepare, FACT_ORDER, fact_rows)
             orphans = orphan_job.result()
             prepared, res = fact_job.result()
+        rec.fact_order_rows = res.submitted
         if orphans:
             prepared.unpersist()
             rec.outcome = "fact_order_failed"
             return self._finish(rec)
         self._commit(FACT_ORDER, prepared, res)
-        rec.fact_order_rows = res.submitted
         rec.changes["fact_order"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order", stop_at)
 
@@ -201,7 +233,8 @@ class WarehouseRunner:
         rec.orphan_items = self.staging.file_rows.get((k, ITEMS), 0) - res.submitted
         rec.changes["fact_order_item"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order_item", stop_at)
-        rec.final_orders_rows = mres.submitted
+        # An incremental run submits only the rows that can have changed.
+        rec.final_orders_rows = self.table(FINAL_ORDERS).count() if self.incremental else mres.submitted
         rec.changes["final_orders"] = [mres.inserted, mres.updated, mres.unchanged]
         self._stop(k, "final_orders", stop_at)
 
@@ -291,14 +324,13 @@ class WarehouseRunner:
             if res.changed:
                 if self.incremental:
                     self.store.write(spec, rows.where(F.col("_change").isin("inserted", "updated")), "delta")
-                    if self.store.delta_count(spec.name) >= self.compact_every:
-                        self.store.compact(spec)
                 else:
                     self.store.write(spec, rows, "full")
         finally:
             rows.unpersist()
 
     def _finish(self, rec: RunRecord) -> RunRecord:
+        rec.files = sorted(self.files.get(rec.export_id, []))
         self.log.append(rec)
         self.store.record(PROGRESS, f"export-{rec.export_id:06d}", rec.as_dict())
         return rec

@@ -10,7 +10,8 @@ half-written one, and a failed step leaves the table as it was.
 
 A table's rows are its newest full version plus the later deltas,
 merged by key (the newest row of each key wins). ``compact`` folds the
-deltas back into one full version.
+deltas back into one full version; it is a command of its own that no
+load runs, so a load writes only what it changes.
 
 File-system calls go through Hadoop's ``FileSystem`` so the store works
 on any shared file system the cluster can reach (HDFS, object stores,
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.schemas import TableSpec
 
-VERSION = re.compile(r"^v(\d{6})-(full|delta)$")
+VERSION = re.compile(r"^v(\d{6,})-(full|delta)$")
 
 
 @dataclass(frozen=True)
@@ -121,17 +122,16 @@ class TableStore:
         if not live:
             raise FileNotFoundError(f"table {spec.name} does not exist under {self.root}")
         reader = self.spark.read.schema(spec.schema)
+        base = reader.parquet(live[0].path)
         if len(live) == 1:
-            return reader.parquet(live[0].path)
-        parts = [
-            reader.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in live
-        ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+            return base
+        # One scan of all deltas; only their keys meet the stored rows, which stay where they are.
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d+)-delta/", 1).cast("long")
         values = [c for c in spec.columns if c not in spec.key]
-        latest = rows.groupBy(*spec.key).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_r"))
-        return latest.select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in values]).select(*spec.columns)
+        newest = F.max_by(F.struct(*values), F.col("_version")).alias("_r")
+        deltas = reader.parquet(*[v.path for v in live[1:]]).withColumn("_version", number).groupBy(*spec.key).agg(newest)
+        changed = deltas.select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in values]).select(*spec.columns)
+        return base.join(deltas.select(*spec.key), spec.key, "left_anti").select(*spec.columns).unionByName(changed)
 
     def _live(self, name: str) -> list[Version]:
         versions = self.versions(name)
@@ -146,6 +146,12 @@ class TableStore:
         df.select(*spec.columns).write.mode("errorifexists").parquet(path)
         return path
 
+    def write_aside(self, name: str, rows: DataFrame) -> str:
+        """Store rows that belong to no table, each time in a new folder; returns it."""
+        path = self._next_path(name, "full")
+        rows.write.mode("errorifexists").parquet(path)
+        return path
+
     def create_if_absent(self, spec: TableSpec) -> bool:
         """Create the table empty when it has no version; leave an existing table untouched."""
         if self.exists(spec.name):
@@ -158,9 +164,6 @@ class TableStore:
         if len(self._live(spec.name)) > 1:
             self.write(spec, self.read(spec), "full")
 
-    def delta_count(self, name: str) -> int:
-        return len(self._live(name)) - 1
-
     # ------------------------------------------------------------ progress log
 
     def record(self, folder: str, name: str, payload: dict) -> None:

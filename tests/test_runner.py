@@ -43,7 +43,7 @@ def test_run_log_equals_closed_form_report(spark, full_run, expected):
 
 
 def test_incremental_run_equals_replay(spark, landing, expected, tmp_path):
-    runner = WarehouseRunner(spark, str(tmp_path), landing, staging=expected.staging, incremental=True, compact_every=3)
+    runner = WarehouseRunner(spark, str(tmp_path), landing, staging=expected.staging, incremental=True)
     runner.run_all()
     tables = expected.tables()
     for spec in TABLES:
@@ -66,5 +66,5 @@ def test_restart_after_stop_equals_replay(spark, landing, expected, tmp_path, st
 def test_interrupted_write_is_invisible(spark, full_run):
     before = full_run.table(S.FACT_ORDER).count()
     path = full_run.store._next_path("fact_order", "full")
-    spark.range(3).write.parquet(path + "_tmp")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     assert full_run.table(S.FACT_ORDER).count() == before
