@@ -21,7 +21,7 @@ _ODD = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = (4 << 20) - 1) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = (2 << 20) - 1) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each hold ``most`` bytes at most, or one text."""
     for batch in batches:
         offsets = texts(batch[column])[1]
