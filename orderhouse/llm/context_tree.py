@@ -85,7 +85,10 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the KT probability of that many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    out, seen = np.zeros(zeros.shape), np.nonzero(zeros + ones > 0)  # few of a context's nodes are ever seen
+    zeros, ones = zeros[seen].astype(float), ones[seen].astype(float)
+    out[seen] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return out
 
 
 @dataclass
@@ -124,23 +127,23 @@ def weigh(depths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, counts:
         amount = np.repeat(counts[own], 8).astype(float)
         one = bit_of[symbols[own]].ravel() == 1
         keys.append(known)
-        ones.append(np.bincount(cells[one], amount[one], len(known) * 256).reshape(-1, 256))
-        zeros.append(np.bincount(cells[~one], amount[~one], len(known) * 256).reshape(-1, 256))
+        ones.append(np.bincount(cells[one], amount[one], len(known) * 256).reshape(-1, 256).astype(np.float32))
+        zeros.append(np.bincount(cells[~one], amount[~one], len(known) * 256).reshape(-1, 256).astype(np.float32))
     parents = [None, *(np.searchsorted(keys[d - 1], keys[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, DEPTH + 1))]
     # From the leaves up: how much of each node's weight its own estimate has.
     own_weight, below = [None] * (DEPTH + 1), None
     for depth in range(DEPTH, -1, -1):
         estimate = _kt(zeros[depth], ones[depth])
         if depth == DEPTH:
-            own_weight[depth], below = np.ones_like(estimate), estimate
+            own_weight[depth], below = np.ones(estimate.shape, np.float32), estimate
             continue
         split, seen0, seen1 = np.zeros_like(estimate), np.zeros_like(estimate), np.zeros_like(estimate)
         np.add.at(split, parents[depth + 1], below)
         np.add.at(seen0, parents[depth + 1], zeros[depth + 1])
         np.add.at(seen1, parents[depth + 1], ones[depth + 1])
-        split += _kt(zeros[depth] - seen0, ones[depth] - seen1)  # contexts too rare to keep count as one
+        split += _kt(np.maximum(zeros[depth] - seen0, 0), np.maximum(ones[depth] - seen1, 0))  # contexts too rare to keep count as one
         both = np.logaddexp(estimate, split)
-        own_weight[depth], below = np.exp(estimate - both), both - np.log(2)
+        own_weight[depth], below = np.exp(estimate - both).astype(np.float32), both - np.log(2)
     # From the root down: mix the estimates of all depths.
     tables, rows, first = [], [], 0
     mixed = left = chance = None
