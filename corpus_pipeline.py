@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderhouse.llm.language import drop_unidentified
+from orderhouse.llm.membership import marked
 from orderhouse.llm.mixture import mix_sources
 from orderhouse.llm.packing import pack_documents
 from orderhouse.llm.repeats import remove_repeats
@@ -26,22 +27,25 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the least id, of each class of near-duplicates."""
-    copies = saved(similar_texts(docs).where("doc_id != class_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the least id, of each class of near-duplicates; rows that share an id are one document."""
+    copies = similar_texts(docs).where("doc_id != class_id")
+    return marked(docs, copies, "_copy").where("NOT _copy").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing left go."""
-    left = remove_repeats(docs, with_text=True).where("text != ''").select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(left, "doc_id").select(docs.columns)
+    left = remove_repeats(docs, with_text=True).where("text != ''")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
-    taken = saved(mix_sources(docs).where("repeats > 0").select("doc_id", "repeats"), "taken")
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
-    return docs.join(taken, "doc_id").select(*docs.columns, copies.alias("_copy")).select(docs.columns)
+    """Every document as often as the mix of sources takes it; rows that share an id are taken alike."""
+    mix = saved(mix_sources(docs).select("doc_id", "source", "whole", "repeats"), "mix")
+    whole = saved(mix.groupBy(F.col("source").alias("_source")).agg(F.max("whole").alias("_whole")), "whole")
+    again = marked(docs, mix.where("repeats > whole"), "_again")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("_whole") + F.col("_again").cast("int")))
+    return again.join(whole, F.col("source").eqNullSafe(F.col("_source"))).select(*docs.columns, copies.alias("_copy")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

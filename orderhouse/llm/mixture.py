@@ -107,12 +107,14 @@ def _settle(open_docs: DataFrame, last: bool, seed: int) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeat: int = 3, block_rows: int = 8192, seed: int = 1
 ) -> DataFrame:
-    """How often each document enters the mix: doc_id, size, source_size, target, repeats, taken.
+    """How often each document enters the mix: doc_id, source, size, source_size, target, whole, repeats, taken.
 
     ``docs`` needs doc_id, text and source; other columns are ignored. Size is
     the number of words (0 for a null or blank text). Null sources form a
     source of their own. Rows are judged one by one, so repeated rows may be
-    taken differently. An empty table gives an empty result. Reruns agree.
+    taken differently. ``whole`` is how often every document of the source is
+    taken; ``repeats`` is that or one more. An empty table gives an empty
+    result. Reruns agree.
 
     One row per source passes through the driver: sources are a catalogue
     that the weights refer to one by one.
@@ -135,7 +137,7 @@ def mix_sources(
     )
     draw = F.xxhash64("doc_id", F.lit(seed))
     state = sized.join(sources, sized.source.eqNullSafe(sources.name)).select(
-        "doc_id", "size", "source_no", "source_size", "target", "whole", "chance", draw.alias("draw"), F.pmod(draw, "blocks").alias("block")
+        "doc_id", "source", "size", "source_no", "source_size", "target", "whole", "chance", draw.alias("draw"), F.pmod(draw, "blocks").alias("block")
     )
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1) & (F.col("size") > 0)
     settled = []
@@ -152,4 +154,4 @@ def mix_sources(
     for part in settled[1:]:
         done = done.unionByName(part)
     repeats = F.col("whole") + F.when(F.col("size") > 0, F.col("chance")).otherwise(0).cast("int")
-    return done.select("doc_id", "size", "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken"))
+    return done.select("doc_id", "source", "size", "source_size", "target", "whole", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken"))

@@ -25,17 +25,18 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from .arrow_text import Spans, text_slices, texts
 
 #: Every residue modulo 31 is a difference of two of these.
 COVER, PERIOD = np.array([1, 5, 11, 24, 25, 27]), 31
 SAMPLE, TEXT, SUFFIX = 0, 1, 2
-BLOCK = "block long, doc_ids binary, lengths binary, data binary"
+BLOCK = "block long, doc_ids binary, lengths binary, data binary, others binary"
 DEALT = "block long, kind int, bucket int, keys binary, docs binary"
 ANSWER = "block long, kind int, bucket int, n int, tied binary"
-CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
+NAMES = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
 def _squeezed(numbers: np.ndarray) -> bytes:
@@ -48,6 +49,19 @@ def _restored(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
+def _stored(column: pa.Array) -> bytes:
+    """A column of any type as compressed bytes."""
+    sink = pa.BufferOutputStream()
+    batch = pa.RecordBatch.from_arrays([column], ["column"])
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return zstandard.compress(sink.getvalue(), 1)
+
+
+def _loaded(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(zstandard.decompress(data)).read_next_batch()["column"]
+
+
 def _pack(sorted_keys: np.ndarray) -> bytes:
     """Sorted keys as their differences, which are small."""
     return _squeezed(np.diff(sorted_keys, prepend=sorted_keys.dtype.type(0)))
@@ -66,6 +80,7 @@ class Block:
         self.offsets = np.concatenate([[0], np.cumsum(np.frombuffer(row["lengths"], np.int64))])
         self.data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
         self.spans = Spans(self.data)
+        self.others = row["others"]
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the cover samples and their keys."""
@@ -163,12 +178,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
     Earlier means a smaller doc_id, or the same document and a smaller start;
     strings are judged on the input. Returns doc_id, n_bytes, n_removed,
     n_spans (runs removed), kept_sha256 of the remaining bytes and, on request,
-    these as text, without characters of which only a part remains. Rows that share a doc_id are not earlier than each other. An empty table gives
-    an empty result.
+    these as text, without characters of which only a part remains, with a
+    struct ``others`` of the row's columns besides text. Rows that share a
+    doc_id are not earlier than each other. An empty table gives an empty result.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
     bits = min(20, max(3, (size * len(COVER) // PERIOD // bucket_keys).bit_length()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +193,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
             number = part["row"][0]
             part = part.sort_by("doc_id")
             data, offsets = texts(part["text"])
-            row = (number.as_py(), part["doc_id"].to_numpy().tobytes(), np.diff(offsets).tobytes(), zstandard.compress(data.tobytes(), 1))
-            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["block", "doc_ids", "lengths", "data"])
+            others = _stored(part["others"]) if with_text else None
+            row = (part["doc_id"].to_numpy().tobytes(), np.diff(offsets).tobytes(), zstandard.compress(data.tobytes(), 1), others)
+            yield pa.RecordBatch.from_arrays([pa.array([number.as_py()]), *(pa.array([x], pa.binary()) for x in row)], ["block", "doc_ids", "lengths", "data", "others"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[int, np.ndarray]]]:
         for batch in batches:
@@ -209,15 +227,22 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
                 spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
                 rows.append((doc_id, int(b - a), int(b - a) - len(kept), spans, sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            if with_text:
+                yield pa.RecordBatch.from_arrays([*columns, _loaded(block.others)], [*NAMES, "text", "others"])
+            else:
+                yield pa.RecordBatch.from_arrays(columns[:-1], NAMES)
 
     def answers(dealt: DataFrame, name: str) -> DataFrame:
         sorted_buckets = dealt.groupBy("kind", "bucket").applyInArrow(_sort_bucket, ANSWER)
         return sorted_buckets.groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "n", "tied")).alias(name))
 
-    # One exchange of the texts serves all three steps.
-    blocks = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(gather, BLOCK).repartition("block")
+    # One exchange of the texts serves all three steps, and takes the rows' other columns along.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *([others.alias("others")] if with_text else []))
+    blocks = rows.mapInArrow(gather, BLOCK).repartition("block")
     ranked = blocks.join(answers(blocks.mapInArrow(deal_samples, DEALT), "answers"), "block", "left")
     sorted_suffixes = answers(ranked.mapInArrow(deal_suffixes, DEALT), "more")
-    cleaned = ranked.join(sorted_suffixes, "block", "left").mapInArrow(clean, CLEANED)
-    return cleaned if with_text else cleaned.drop("text")
+    schema = T.StructType.fromDDL(CLEANED)
+    if with_text:
+        schema = schema.add("text", "string").add("others", docs.select(others.alias("others")).schema["others"].dataType)
+    return ranked.join(sorted_suffixes, "block", "left").mapInArrow(clean, schema)

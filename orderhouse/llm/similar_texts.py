@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .arrow_text import mixed, shingles, text_slices
 from .components import components
+from .membership import with_hits
 from .storage import saved
 
 VALUES, BAND, STEP = 128, 4, 16
@@ -151,7 +152,9 @@ def _verified(docs: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: f
             rows = [keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([part["node"], part["copies"], part["group"], pa.array(rows, pa.binary())], ["node", "copies", "group", "shingles"]).filter(pa.array(same))
 
-    sets = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(read, "node long, copies long, group long, shingles binary")
+    # Most documents are in no group; their texts stay where they are.
+    likely = with_hits(docs.select("doc_id", "text"), members, "_hit").where("_hit").drop("_hit")
+    sets = likely.join(members, "doc_id").mapInArrow(read, "node long, copies long, group long, shingles binary")
     blocks = F.ceil(F.greatest(F.col("size") / TILE_NODES, F.col("total") / TILE_SHINGLES))
     tiles = (
         _tiles(sets.join(sizes.withColumnRenamed("shingles", "total"), "group"), ["group"], blocks)
