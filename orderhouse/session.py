@@ -2,13 +2,13 @@
 
 Jobs that must cut lineage or store tables write under the folder the
 cluster names in ``spark.checkpoint.dir``, which every executor can
-reach. A session that names none (a laptop, a test) gets a fresh local
-folder, set once and reused for the rest of the session.
+reach. A local session that names none (a laptop, a test) gets a fresh
+local folder, set once and reused for the rest of the session; on a
+cluster that is an error, since executors do not share local folders.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="orderhouse-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -57,6 +59,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -116,9 +116,9 @@ class TableStore:
                 numbers.append(int(m.group(1)))
         return f"{self.table_path(name)}/v{max(numbers, default=0) + 1:06d}-{kind}"
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Current rows: newest full version plus later deltas, newest row per key."""
-        live = self._live(spec.name)
+    def read(self, spec: TableSpec, upto: int | None = None) -> DataFrame:
+        """Current rows, or those as of version ``upto``: newest full version plus later deltas, newest row per key."""
+        live = self._live(spec.name, upto)
         if not live:
             raise FileNotFoundError(f"table {spec.name} does not exist under {self.root}")
         reader = self.spark.read.schema(spec.schema)
@@ -133,8 +133,8 @@ class TableStore:
         changed = deltas.select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in values]).select(*spec.columns)
         return base.join(deltas.select(*spec.key), spec.key, "left_anti").select(*spec.columns).unionByName(changed)
 
-    def _live(self, name: str) -> list[Version]:
-        versions = self.versions(name)
+    def _live(self, name: str, upto: int | None = None) -> list[Version]:
+        versions = [v for v in self.versions(name) if upto is None or v.number <= upto]
         fulls = [i for i, v in enumerate(versions) if v.kind == "full"]
         if not fulls:
             return versions
