@@ -3,8 +3,8 @@
 Staging is strict: a value either matches its textual form exactly or
 the file fails, so each parser comes in two halves, a predicate that
 says whether the text is well formed and a converter that gives the
-typed value (NULL when it is not). Warehouse reads are lenient: the
-``lenient_*`` helpers turn anything unparseable into NULL or zero.
+typed value (NULL when it is not). Lenient reads use the converters alone:
+a bad timestamp is NULL, and ``lenient_price`` turns a bad price into zero.
 
 Each rule is written once as Spark SQL expression text (the ``*_sql``
 builders, which take the SQL of the input expression), so a whole set
@@ -146,14 +146,9 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def lenient_timestamp(c: Column) -> Column:
-    """Anything that is not a valid timestamp becomes NULL."""
-    return c.try_cast("timestamp_ntz")
-
-
-def lenient_price(c: Column) -> Column:
-    """Unparseable or NULL price becomes 0.00."""
-    return F.coalesce(c.try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)"))
+def lenient_price(name: str) -> Column:
+    """The price staging reads; one that it rejects, or none, becomes 0.00."""
+    return F.coalesce(parse_money(name), F.lit(0).cast("decimal(10,2)"))
 
 
 def to_date(c: Column) -> Column:

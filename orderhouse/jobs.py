@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators import quality as Q
 from orderhouse.operators import staging as S
+from orderhouse.operators import warehouse as W
 from orderhouse.plans import history as H
 from orderhouse.plans import reports as R
 from orderhouse.plans.replay import Replay, replay
@@ -173,6 +174,21 @@ def order_lifecycle_lags(spark: SparkSession, folder: str) -> DataFrame:
     return R.order_lifecycle_lags(order_state_upsert(spark, folder))
 
 
+def line_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest staged row of every order line over all exports."""
+    return W.latest_by_key(stage_order_items(spark, folder), ["order_id", "order_item_id"])
+
+
+def freight_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged freight against price per purchase month."""
+    return R.freight_monthly(line_state_upsert(spark, folder), order_state_upsert(spark, folder))
+
+
+def seller_late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, the lines that reached the carrier after their shipping limit."""
+    return R.seller_late_shipments(line_state_upsert(spark, folder), order_state_upsert(spark, folder))
+
+
 # ------------------------------------------------------------- per-run submissions
 
 
@@ -218,6 +234,21 @@ def late_item_report(spark: SparkSession, folder: str) -> DataFrame:
     return H.late_item_report(_replayed(spark, folder))
 
 
+def mart_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of each order's mart row over the applied runs."""
+    return H.mart_history(_replayed(spark, folder))
+
+
+def orphan_lines_by_export_and_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export and seller: lines dropped for lack of a stored order, and those whose order came later."""
+    return H.orphan_lines_by_export_and_seller(_replayed(spark, folder))
+
+
+def held_back_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue in exports that were skipped or failed, and whether they were stored after all."""
+    return H.held_back_orders(_landing(spark, folder), _replayed(spark, folder))
+
+
 # ------------------------------------------------------------- warehouse tables
 
 
@@ -362,6 +393,23 @@ def seller_orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return R.seller_orphan_lines(r.orphan_items, r.kept_items)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products sold in one order, with how much more often than by chance."""
+    return R.products_bought_together(_tables(spark, folder)["fact_order_item"])
+
+
+def person_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ordering person scored from 1 to 5 on recency, orders and revenue."""
+    t = _tables(spark, folder)
+    return R.person_rfm_scores(t["fact_order"], t["dim_customer"])
+
+
+def city_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored city spellings merged into one row per city, with its customers, orders and revenue."""
+    t = _tables(spark, folder)
+    return R.city_spelling_merge(t["dim_customer"], t["fact_order"])
+
+
 # ------------------------------------------------------------- stored warehouse jobs
 
 

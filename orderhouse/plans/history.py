@@ -21,6 +21,7 @@ from orderhouse.schemas import (
     CUSTOMERS,
     FEED_KEYS,
     FEEDS,
+    FINAL_ORDERS,
     ITEMS,
     MAX_CHARS,
     ORDER_TIMESTAMPS,
@@ -294,6 +295,23 @@ def fact_versions(replay: Replay) -> DataFrame:
     return applied_facts.withColumn("_next", F.lead(BATCH).over(w))
 
 
+def run_outcomes(replay: Replay) -> dict[int, str]:
+    """How each export's run ended: skipped, staging_failed, fact_order_failed or applied."""
+    return {
+        e.export_id: "skipped" if not e.proceed
+        else "staging_failed" if not e.staging_ok
+        else "applied" if e.export_id in replay.applied_ids
+        else "fact_order_failed"
+        for e in replay.staging.exports
+    }
+
+
+def _outcome(replay: Replay) -> Column:
+    """A row's outcome by its export, from a literal list with one entry per export."""
+    pairs = [F.lit(x) for k, outcome in run_outcomes(replay).items() for x in (k, outcome)]
+    return F.create_map(*pairs)[F.col(BATCH)] if pairs else F.lit(None).cast("string")
+
+
 def run_report(replay: Replay) -> DataFrame:
     """One line per export: skipped, staging_failed, fact_order_failed or applied, with row counts."""
     status = replay.status
@@ -330,12 +348,6 @@ def run_report(replay: Replay) -> DataFrame:
     )
     is_applied = F.col("applied")
     reached_dim = F.col("staging_ok")
-    outcome = (
-        F.when(~F.col("proceed"), F.lit("skipped"))
-        .when(~F.col("staging_ok"), F.lit("staging_failed"))
-        .when(~F.col("applied"), F.lit("fact_order_failed"))
-        .otherwise(F.lit("applied"))
-    )
 
     def n(c: str, reached: Column) -> Column:
         return F.when(reached, F.coalesce(F.col(c), F.lit(0))).cast("bigint")
@@ -344,7 +356,7 @@ def run_report(replay: Replay) -> DataFrame:
     passed = (stored_n > 0) & (F.coalesce(F.col("_bad"), F.lit(0)) == 0)
     return j.select(
         F.col(BATCH).cast("bigint").alias(BATCH),
-        outcome.alias("outcome"),
+        _outcome(replay).alias("outcome"),
         n("_dim", reached_dim).alias("dim_rows"),
         n("_fact", reached_dim).alias("fact_order_rows"),
         n("_kept", is_applied).alias("fact_order_item_rows"),
@@ -360,3 +372,85 @@ def _stored_after_each_run(new_per_run: DataFrame, runs: Column) -> DataFrame:
         "_new", F.explode(F.filter(runs, lambda k: k >= F.col(BATCH))).alias("_run")
     )
     return spread.groupBy(F.col("_run").alias(BATCH)).agg(F.sum("_new").cast("bigint").alias("_stored"))
+
+
+def mart_history(replay: Replay) -> DataFrame:
+    """Type-2 history of each order's mart row over the applied runs.
+
+    A mart row changes when its order fact or its customer's dimension row
+    does. Both have versions current for a range of applied runs, so the mart
+    rows are the overlaps of an order's fact versions with the dimension
+    versions of their customer. A dimension upsert of a run that then stopped
+    shows from the next applied run on.
+    """
+    per_customer = Window.partitionBy("customer_id").orderBy(BATCH)
+    shown = F.array_min(F.filter(_applied_runs(replay), lambda k: k >= F.col(BATCH)))
+    dim = (
+        replay.dim_rows.withColumn("_shown", shown)
+        .where("_shown IS NOT NULL")
+        .withColumn("_hidden", F.lead("_shown").over(per_customer))
+        .where("_hidden IS NULL OR _hidden > _shown")
+        .select(
+            F.col("customer_id").alias("_customer"), "_shown", "_hidden",
+            "customer_unique_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state"),
+            "first_order_date", "last_order_date", "total_orders", "total_revenue",
+        )
+    )
+    overlap = (
+        (F.col("customer_id") == F.col("_customer"))
+        & (F.col("_next").isNull() | (F.col("_shown") < F.col("_next")))
+        & (F.col("_hidden").isNull() | (F.col("_hidden") > F.col(BATCH)))
+    )
+    rows = fact_versions(replay).join(dim, overlap, "left").withColumn("valid_from_export", F.greatest(BATCH, "_shown"))
+    per_order = Window.partitionBy("order_id").orderBy("valid_from_export")
+    mart = F.struct(*[c for c in FINAL_ORDERS.columns if c != "order_id"])
+    changes = (
+        W.align(rows, FINAL_ORDERS, ["valid_from_export"])
+        .withColumn("_before", F.lag(mart).over(per_order))
+        .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(mart))
+        .withColumn("valid_to_export", F.lead("valid_from_export").over(per_order))
+    )
+    current = F.col("valid_to_export").isNull().alias("is_current")
+    return changes.select("order_id", "valid_from_export", "valid_to_export", current, *[c for c in FINAL_ORDERS.columns if c != "order_id"])
+
+
+def orphan_lines_by_export_and_seller(replay: Replay) -> DataFrame:
+    """Per applied export and seller with orphan lines: staged and orphan lines, and those whose order came later."""
+    stored = W.first_batch(replay.applied_facts, ["order_id"], "_stored")
+    lines = replay.staged_items.where(F.col(BATCH).isin(replay.applied_ids)).join(stored, "order_id", "left")
+    ahead = F.coalesce(F.col("_stored") > F.col(BATCH), F.lit(False))
+    orphan = F.col("_stored").isNull() | ahead
+    return (
+        lines.groupBy(BATCH, "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("staged_lines"),
+            F.count_if(orphan).alias("orphan_lines"),
+            F.count_if(ahead).alias("ahead_lines"),
+            F.sum(F.when(orphan, F.col("price"))).cast("decimal(20,2)").alias("orphan_price"),
+        )
+        .where("orphan_lines > 0")
+    )
+
+
+def held_back_orders(landing: Landing, replay: Replay) -> DataFrame:
+    """Orders and revenue in exports that were not applied, read leniently, and whether a run stored them after all.
+
+    One bad row fails a whole file, so here every row counts: a bad purchase
+    time reads as NULL and a bad price as 0.00.
+    """
+    held = F.col(BATCH).isin([k for k, outcome in run_outcomes(replay).items() if outcome != "applied"])
+    orders = bound_rows(landing, ORDERS).where(held).select(
+        BATCH, "order_id",
+        P.to_date(P.parse_timestamp("order_purchase_timestamp")).alias("order_date"),
+        F.lit(0).alias("line"), F.lit(0).cast("decimal(10,2)").alias("price"),
+    )
+    lines = bound_rows(landing, ITEMS).where(held).select(BATCH, *REQUIRED_COLUMNS[ITEMS]).distinct().select(
+        BATCH, "order_id", F.lit(None).cast("date").alias("order_date"), F.lit(1).alias("line"), P.lenient_price("price").alias("price")
+    )
+    found = orders.unionByName(lines).where("order_id IS NOT NULL").groupBy(BATCH, "order_id").agg(
+        F.min("order_date").alias("order_date"), F.sum("line").alias("lines"), F.sum("price").cast("decimal(22,2)").alias("revenue")
+    )
+    stored = replay.applied_facts.select("order_id", F.lit(True).alias("_stored")).distinct()
+    return found.join(stored, "order_id", "left").select(
+        BATCH, "order_id", _outcome(replay).alias("outcome"), "order_date", "lines", "revenue", F.coalesce("_stored", F.lit(False)).alias("stored")
+    )

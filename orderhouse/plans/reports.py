@@ -10,10 +10,14 @@ distinct aggregation, which spreads a hot group over the distinct keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.parsing import month_start
+from orderhouse.session import fresh_folder
 
 
 def daily_revenue(final_orders: DataFrame) -> DataFrame:
@@ -410,3 +414,125 @@ def seller_orphan_lines(orphan_items: DataFrame, kept_items: DataFrame) -> DataF
             "orphan_share"
         ),
     )
+
+
+def freight_monthly(line_state: DataFrame, order_state: DataFrame) -> DataFrame:
+    """Per purchase month: lines, price and freight of the latest staged lines; month NULL holds those without an order."""
+    months = order_state.select("order_id", month_start(F.col("order_purchase_timestamp").cast("date")).alias("month"))
+    totals = line_state.join(months, "order_id", "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").cast("decimal(20,2)").alias("price_total"),
+        F.sum("freight_value").cast("decimal(20,2)").alias("freight_total"),
+    )
+    share = F.try_divide(F.col("freight_total").cast("double"), F.col("price_total").cast("double"))
+    return totals.withColumn("freight_share", share)
+
+
+def seller_late_shipments(line_state: DataFrame, order_state: DataFrame) -> DataFrame:
+    """Per seller: latest staged lines, those handed to the carrier, and those handed over after their own limit."""
+    carrier, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
+    days = _seconds_between(carrier, limit) / F.lit(86400.0)
+    return (
+        line_state.join(order_state.select("order_id", "order_delivered_carrier_date"), "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(carrier).alias("shipped"),
+            F.count_if(carrier > limit).alias("late"),
+            F.avg(F.when(carrier > limit, days)).cast("double").alias("mean_days_late"),
+        )
+        .select("seller_id", "lines", "shipped", "late", F.try_divide("late", "shipped").alias("late_share"), "mean_days_late")
+    )
+
+
+def products_bought_together(fact_order_item: DataFrame) -> DataFrame:
+    """Every pair of products that share an order: orders with both, with each, and the lift over chance.
+
+    Pairs are formed inside an order's basket, after repeated products are
+    removed, so their number follows basket sizes and not how often a
+    product sells.
+    """
+    total = fact_order_item.agg(F.count_distinct("order_id")).scalar()
+    baskets = fact_order_item.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .select(
+            "product_a", "product_b", "orders", "orders_a", "orders_b",
+            (F.col("orders") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
+def _score(persons: DataFrame, value: str) -> Column:
+    """1 to 5 by the share of persons with a smaller ``value``, equal values alike.
+
+    A score rises where a fifth, two fifths, ... of all persons are worse, so
+    four values decide it. They are found from counts per value: a running
+    sum over whole units, then one inside each unit, whose few cents values
+    fit any task.
+    """
+    counts = persons.groupBy(F.col(value).alias("value"), F.floor(value).alias("unit")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    units = counts.groupBy("unit").agg(F.sum("n").alias("n"))
+    units = units.select("unit", F.coalesce(F.sum("n").over(before.orderBy("unit")), F.lit(0)).alias("below"))
+    inside = F.coalesce(F.sum("n").over(before.partitionBy("unit").orderBy("value")), F.lit(0))
+    worse = counts.select("value", "unit", "n", inside.alias("inside")).join(units, "unit").withColumn("worse", F.col("below") + F.col("inside"))
+    total = persons.agg(F.count(F.lit(1))).scalar()
+    steps = worse.agg(F.array(*[F.min(F.when(F.col("worse") * 5 >= total * k, F.col("value"))) for k in range(1, 5)])).scalar()
+    return sum((F.coalesce((F.col(value) >= steps[k]).cast("int"), F.lit(0)) for k in range(4)), F.lit(1))
+
+
+def person_rfm_scores(fact_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Recency, orders and revenue of every ordering person, each scored from 1 to 5 (best)."""
+    latest = fact_order.agg(F.max("order_date")).scalar()
+    persons = (
+        person_rollup(fact_order, dim_customer)
+        .where("customer_unique_id IS NOT NULL")
+        .select("customer_unique_id", F.datediff(latest, "last_order_date").alias("recency_days"), "orders", "revenue")
+        .withColumn("freshness", -F.col("recency_days"))
+    )
+    # Written once, since every score reads all persons twice.
+    path = fresh_folder(persons.sparkSession, "persons")
+    persons.write.parquet(path)
+    persons = persons.sparkSession.read.schema(persons.schema).parquet(path)
+    return persons.select(
+        "customer_unique_id", "recency_days", "orders", "revenue",
+        _score(persons, "freshness").alias("r_score"),
+        _score(persons, "orders").alias("f_score"),
+        _score(persons, "revenue").alias("m_score"),
+    )
+
+
+def _clean_spelling(texts: pd.Series) -> pd.Series:
+    """Accents composed, outer white space dropped, inner runs of it one space; blank gives NULL."""
+    return texts.map(lambda t: " ".join(unicodedata.normalize("NFC", t).split()) or None, na_action="ignore")
+
+
+def city_spelling_merge(dim_customer: DataFrame, fact_order: DataFrame) -> DataFrame:
+    """One row per city however it is spelled, with its customers, orders and revenue.
+
+    Composing accents has no SQL function, so Python cleans the distinct
+    spellings, after customers have been counted per spelling.
+    """
+    clean = F.pandas_udf(_clean_spelling, "string")
+    sales = fact_order.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").alias("revenue"))
+    sums = [F.sum(c).alias(c) for c in ("customers", "orders", "revenue")]
+    stored = dim_customer.select("customer_id", "city", "state").join(sales, "customer_id", "left")
+    stored = stored.withColumn("customers", F.lit(1)).groupBy("city", "state").agg(*sums)
+    cleaned = stored.withColumn("clean", clean("city")).withColumn("state", F.upper(clean("state")))
+    spelled = cleaned.groupBy("state", "clean").agg(*sums, F.collect_set("city").alias("cities"))
+    merged = spelled.groupBy("state", F.upper("clean").alias("_city")).agg(
+        F.min_by("clean", F.struct(-F.col("customers"), "clean")).alias("city"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("cities")))).alias("spellings"),
+        *sums,
+    )
+    return merged.select(
+        "state", "city", "spellings", "customers",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
