@@ -497,7 +497,7 @@ def person_rfm_scores(fact_order: DataFrame, dim_customer: DataFrame) -> DataFra
         .withColumn("freshness", -F.col("recency_days"))
     )
     # Written once, since every score reads all persons twice.
-    path = fresh_folder(persons.sparkSession, "persons")
+    path = f"{fresh_folder(persons.sparkSession, 'person-scores')}/persons"
     persons.write.parquet(path)
     persons = persons.sparkSession.read.schema(persons.schema).parquet(path)
     return persons.select(
