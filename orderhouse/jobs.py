@@ -249,6 +249,11 @@ def held_back_orders(spark: SparkSession, folder: str) -> DataFrame:
     return H.held_back_orders(_landing(spark, folder), _replayed(spark, folder))
 
 
+def load_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export: the file or table, the rule and the rows that stopped or marred its load."""
+    return H.load_failure_report(_landing(spark, folder), _replayed(spark, folder))
+
+
 # ------------------------------------------------------------- warehouse tables
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions import parsing as P
 from orderhouse.operators import warehouse as W
-from orderhouse.operators.staging import Staging
+from orderhouse.operators.quality import MART_RULES
+from orderhouse.operators.staging import Staging, staging_violations
 from orderhouse.plans.replay import Replay
 from orderhouse.schemas import (
     CUSTOMERS,
@@ -28,7 +29,7 @@ from orderhouse.schemas import (
     ORDERS,
     REQUIRED_COLUMNS,
 )
-from orderhouse.sources.feeds import Landing, bound_rows, feed_files
+from orderhouse.sources.feeds import Landing, bound_rows, feed_files, feed_set_check
 
 BATCH = W.BATCH
 
@@ -454,3 +455,45 @@ def held_back_orders(landing: Landing, replay: Replay) -> DataFrame:
     return found.join(stored, "order_id", "left").select(
         BATCH, "order_id", _outcome(replay).alias("outcome"), "order_date", "lines", "revenue", F.coalesce("_stored", F.lit(False)).alias("stored")
     )
+
+
+def load_failure_report(landing: Landing, replay: Replay) -> DataFrame:
+    """What stopped or marred each export's load: step, file or table, rule and rows at fault.
+
+    An export without a required file has one row per missing file. Rows with
+    a NULL key are reported as ``null_key``, though alone they fail no file.
+    The mart is judged as each applied run left it, by its first failing check.
+    """
+
+    def problem(step: str, subject: str | Column, rule: str | Column, rows: str) -> list[Column]:
+        subject, rule = (F.lit(x) if isinstance(x, str) else x for x in (subject, rule))
+        return [F.col(BATCH).cast("bigint").alias(BATCH), F.lit(step).alias("step"), subject.alias("subject"), rule.alias("rule"), F.expr(rows).cast("bigint").alias("bad_rows")]
+
+    missing = feed_set_check(landing.manifest).select(BATCH, F.explode("missing").alias("file"))
+    found = missing.select(*problem("feed_check", F.col("file"), "missing_file", "NULL"))
+    ready = F.col(BATCH).isin([k for k, outcome in run_outcomes(replay).items() if outcome != "skipped"])
+    broken = staging_violations(replay.staging).where(ready)
+    found = found.unionByName(broken.select(*problem("staging", F.col("feed"), F.col("rule"), "violating_rows")))
+    for feed, key in ((CUSTOMERS, "customer_id"), (ITEMS, "order_id")):
+        unnamed = bound_rows(landing, feed).where(ready & F.col(f"has_{key}") & F.col(key).isNull())
+        found = found.unionByName(unnamed.groupBy(BATCH).count().select(*problem("staging", feed, "null_key", "count")))
+    unknown = replay.orphan_orders.groupBy(BATCH).count()
+    found = found.unionByName(unknown.select(*problem("fact_order", "fact_order", "unknown_customer", "count")))
+
+    breaks = {
+        "order_id_not_null": "order_id IS NULL",
+        "customer_id_not_null": "customer_id IS NULL",
+        "num_items_non_negative": "num_items < 0",
+        "order_revenue_non_negative": "order_revenue < 0",
+    }
+    rules = F.array_compact(F.array(*[F.when(F.expr(breaks[rule]), F.struct(F.lit(n).alias("n"), F.lit(rule).alias("rule"))) for n, rule in MART_RULES if rule in breaks]))
+    current = F.filter(_applied_runs(replay), lambda k: (k >= F.col(BATCH)) & (F.col("_next").isNull() | (k < F.col("_next"))))
+    bad = fact_versions(replay).select(rules.alias("rules"), current.alias("runs")).where("size(rules) > 0")
+    bad = bad.select(F.explode("runs").alias(BATCH), "rules").select(BATCH, F.explode("rules").alias("r")).groupBy(BATCH, "r").count()
+    # Applied runs before any order was stored leave an empty mart.
+    runs = landing.manifest.select(BATCH).distinct().where(F.col(BATCH).isin(replay.applied_ids))
+    first_stored = replay.applied_facts.agg(F.min(BATCH)).scalar()
+    empty = runs.where(first_stored.isNull() | (F.col(BATCH) < first_stored))
+    empty = empty.select(BATCH, F.struct(F.lit(1).alias("n"), F.lit("not_empty").alias("rule")).alias("r"), F.lit(1).cast("bigint").alias("count"))
+    first = bad.unionByName(empty).groupBy(BATCH).agg(F.min(F.struct("r.n", "r.rule", "count")).alias("f"))
+    return found.unionByName(first.select(*problem("validation", "final_orders", F.col("f.rule"), "f.count")))
