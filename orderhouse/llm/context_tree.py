@@ -6,15 +6,15 @@ seen there in the training texts. The estimates of all depths are mixed
 with the weights that context-tree weighting gives them: at each node, how
 well its own estimate codes the training bits against the nodes below it.
 
-A context is followed further back only if it makes up at least one in
-``2 ** 16`` of all training bytes, so at most that many contexts exist at
-each depth, however large the corpus is.
+Every context seen in training counts, however rare it is. Contexts that
+end in the same SUFFIX bytes are weighed together in one task, so the tree's
+size is not bound by the memory of any process; only the decisions after
+shorter contexts, whose number has a fixed bound, are weighed on the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,18 @@ from .arrow_text import LOWER, Spans, sums, text_slices, texts, words
 from .storage import saved
 
 DEPTH = 5
-LEAST_SHARE = 1 << 16
+SUFFIX = 3
+CHUNK = 100_000
 FREQUENT_SHARE = 1 << 20
+MOST_SENT = (1 << 20) - 1
 PAD = "\0" * DEPTH
-WORD, GRAM = 0, 1
+WORD, GRAM, OTHER_GRAM = 0, 1, 2
 END = 0
+BITS = np.arange(8)
+DECISIONS = (1 << BITS) | (np.arange(256)[:, None] >> (8 - BITS))  # the eight decisions of each byte
+IS_ONE = (np.arange(256)[:, None] >> (7 - BITS)) & 1 == 1
 COUNTS = "kind int, key long, n long"
-SCORED = "row long, doc_id long, key long, n long, n_tokens long, n_known long, base double, score double"
+SCORED = "row long, doc_id long, kind int, key long, n long, n_tokens long, n_known long, base double, score double"
 
 
 class Table:
@@ -56,24 +61,27 @@ class Table:
             multiplier = multiplier * 0xD6E8FEB86659FD93 % 2**64 | 1
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        out = None
+        out, left = np.full(len(keys), self.missing, self.levels[0][3].dtype), slice(None)
         for multiplier, shift, level_keys, level_values in self.levels:
-            slots = (keys * multiplier) >> shift
-            found = np.where(level_keys[slots] == keys, level_values[slots], self.missing)
-            out = found if out is None else np.where(out == self.missing, found, out)
+            slots = (keys[left] * multiplier) >> shift
+            out[left] = np.where(level_keys[slots] == keys[left], level_values[slots], self.missing)
+            left = np.flatnonzero(out == self.missing)
         return out
 
 
-def padded(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts, each followed by DEPTH zero bytes, the offsets, and the preceding DEPTH bytes of each byte.
+def _gram_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the DEPTH bytes before it, and the bytes before each text.
 
-    The first zero byte ends a text; all of them keep contexts within texts.
+    A zero byte ends each text, and contexts reach back into zero bytes only.
     """
     data, offsets = texts(pc.binary_join_element_wise(pc.fill_null(column, "").cast(pa.large_string()), pa.scalar(PAD, pa.large_string()), pa.scalar("", pa.large_string())))
-    context = np.zeros(len(data), np.uint64)
+    keys = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
-        context[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * (back - 1))
-    return data, offsets, context
+        keys[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+    scored = np.ones(len(data), bool)
+    for back in range(1, DEPTH):
+        scored[offsets[1:] - back] = False
+    return keys[scored], offsets - (DEPTH - 1) * np.arange(len(offsets))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -85,93 +93,109 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the KT probability of that many zeros and ones."""
-    out, seen = np.zeros(zeros.shape), np.nonzero(zeros + ones > 0)  # few of a context's nodes are ever seen
-    zeros, ones = zeros[seen].astype(float), ones[seen].astype(float)
-    out[seen] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return out
-
-
-@dataclass
-class ContextTree:
-    """For every kept context a row of the 256 next bytes' log10 probabilities."""
-
-    rows: list[Table]
-    log10: np.ndarray
-
-    def scores(self, column: pa.Array) -> np.ndarray:
-        """Log10 probability of each text and its end."""
-        data, offsets, context = padded(column)
-        row = np.full(len(data), -1, np.int32)
-        for depth in range(DEPTH, 0, -1):
-            open_at = np.flatnonzero(row < 0)
-            row[open_at] = self.rows[depth][context[open_at] & np.uint64((1 << 8 * depth) - 1)]
-        row[row < 0] = 0
-        value = self.log10[row, data].astype(np.float64)
-        total = np.zeros(len(value) + 1)
-        np.cumsum(value, out=total[1:])
-        return total[offsets[1:] - DEPTH + 1] - total[offsets[:-1]]
-
-
-def weigh(depths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Build the tree from how often each byte follows each kept context."""
-    keys, zeros, ones = [], [], []
-    bits = np.arange(8)
-    nodes_of = (1 << bits) | (np.arange(256)[:, None] >> (8 - bits))  # the eight decisions of each byte
-    bit_of = (np.arange(256)[:, None] >> (7 - bits)) & 1
-    for depth in range(DEPTH + 1):
-        own = depths == depth
-        known, at = np.unique(contexts[own], return_inverse=True)
-        if depth == 0 and not len(known):
-            known = np.zeros(1, np.int64)
-        cells = (at[:, None] * 256 + nodes_of[symbols[own]]).ravel()
-        amount = np.repeat(counts[own], 8).astype(float)
-        one = bit_of[symbols[own]].ravel() == 1
-        keys.append(known)
-        ones.append(np.bincount(cells[one], amount[one], len(known) * 256).reshape(-1, 256).astype(np.float32))
-        zeros.append(np.bincount(cells[~one], amount[~one], len(known) * 256).reshape(-1, 256).astype(np.float32))
-    parents = [None, *(np.searchsorted(keys[d - 1], keys[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, DEPTH + 1))]
-    # From the leaves up: how much of each node's weight its own estimate has.
-    own_weight, below = [None] * (DEPTH + 1), None
-    for depth in range(DEPTH, -1, -1):
-        estimate = _kt(zeros[depth], ones[depth])
-        if depth == DEPTH:
-            own_weight[depth], below = np.ones(estimate.shape, np.float32), estimate
-            continue
-        split, seen0, seen1 = np.zeros_like(estimate), np.zeros_like(estimate), np.zeros_like(estimate)
-        np.add.at(split, parents[depth + 1], below)
-        np.add.at(seen0, parents[depth + 1], zeros[depth + 1])
-        np.add.at(seen1, parents[depth + 1], ones[depth + 1])
-        split += _kt(np.maximum(zeros[depth] - seen0, 0), np.maximum(ones[depth] - seen1, 0))  # contexts too rare to keep count as one
-        both = np.logaddexp(estimate, split)
-        own_weight[depth], below = np.exp(estimate - both).astype(np.float32), both - np.log(2)
-    # From the root down: mix the estimates of all depths.
-    tables, rows, first = [], [], 0
-    mixed = left = chance = None
-    for depth in range(DEPTH + 1):
-        estimate = (ones[depth] + 0.5) / (zeros[depth] + ones[depth] + 1)
-        seen = zeros[depth] + ones[depth] > 0
-        if depth == 0:
-            mixed, left, chance = np.zeros_like(estimate), np.ones_like(estimate), estimate
-        else:
-            up = parents[depth]
-            mixed, left = mixed[up], left[up]
-            chance = np.where(seen, mixed + left * estimate, chance[up])
-        mixed, left = mixed + left * own_weight[depth] * estimate, left * (1 - own_weight[depth])
-        table = np.zeros((len(keys[depth]), 256), np.float32)
-        for k in range(8):
-            one = chance[:, nodes_of[:, k]]
-            table += np.log10(np.where(bit_of[:, k] == 1, one, 1 - one))
-        tables.append(table)
-        rows.append(Table(keys[depth], np.arange(first, first + len(keys[depth]), dtype=np.int32), -1))
-        first += len(keys[depth])
-    return ContextTree(rows, np.concatenate(tables))
-
-
-def _counted(training: DataFrame) -> DataFrame:
-    """How often each word, and each byte after its DEPTH preceding bytes, occurs in the training texts."""
+    value = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return np.where(zeros + ones > 0, value, 0.0)
+
+
+def _summed(at: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, and the sums of each key's values."""
+    keys, place = np.unique(at, return_inverse=True)
+    return keys, *(np.bincount(place.ravel(), v.ravel(), len(keys)) for v in values)
+
+
+def _up(depths: range, at: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray) -> tuple[list, tuple]:
+    """From the leaves up: how much of each decision's weight its own estimate has, and the sums for the next depth.
+
+    A decision's key is its context, then the bits of the byte decided before
+    it; without its first byte, it is that of the same decision one depth higher.
+    """
+    levels = []
+    for depth in depths:
+        own, below = np.ones(len(at)), _kt(zeros, ones)
+        if depth < DEPTH:
+            both = np.logaddexp(below, split)
+            own, below = np.exp(below - both), both - np.log(2)
+        levels.append((depth, at, zeros, ones, own))
+        at, zeros, ones, split = _summed(at & ((1 << 8 * depth) - 1), zeros, ones, below)
+    return levels, (at, zeros, ones, split)
+
+
+def _down(levels: list, above: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """From the root down: mix the estimates of all depths. What is unseen has the chance it has one depth higher."""
+    for depth, at, zeros, ones, own in reversed(levels):
+        up = np.searchsorted(above[0], at & ((1 << 8 * depth) - 1))
+        mixed, left, chance = (x[up] for x in above[1:])
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        chance = np.where(zeros + ones > 0, mixed + left * estimate, chance)
+        above = at, mixed + left * own * estimate, left * (1 - own), chance
+    return above
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted grams in chunks that hold all grams of each suffix."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= CHUNK:
+            table = pa.Table.from_batches(held)
+            suffix = table["suffix"].to_numpy()
+            cut = int(np.searchsorted(suffix, suffix[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+            rows -= cut
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _deep_levels(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, list, tuple]:
+    """The decisions of each gram and their bits, and the levels whose contexts hold a whole suffix."""
+    key, trained = chunk["key"].to_numpy(), chunk["trained"].to_numpy()
+    symbol = key & 255
+    at, one = (key - symbol)[:, None] | DECISIONS[symbol], IS_ONE[symbol]
+    at5, zeros, ones = _summed(at, np.where(one, 0, trained[:, None]), np.where(one, trained[:, None], 0))
+    return at, one, *_up(range(DEPTH, SUFFIX - 1, -1), at5, zeros, ones, zeros)
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """Log10 probability of each gram's last byte after the others: key, n, log10.
+
+    ``grams`` needs distinct keys, n, and how often each occurs in training
+    (``trained``, which may be 0).
+    """
+    suffix = F.shiftright("key", 8).bitwiseAND((1 << 8 * SUFFIX) - 1)
+    dealt = grams.select("key", "n", "trained", suffix.alias("suffix")).repartition("suffix").sortWithinPartitions("suffix")
+
+    def shallow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _deep_levels(chunk)[3]], ["at", "zeros", "ones", "split"])
+
+    sums_above = dealt.mapInArrow(shallow, "at long, zeros double, ones double, split double").groupBy("at")
+    found = sums_above.agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "split"))).orderBy("at").toArrow()
+    levels, _ = _up(range(SUFFIX - 1, -1, -1), *(found[c].to_numpy() for c in ("at", "zeros", "ones", "split")))
+    root = np.zeros(1, np.int64), np.zeros(1), np.ones(1), np.full(1, 0.5)
+    above = grams.sparkSession.sparkContext.broadcast(_down(levels, root))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            at, one, levels, _ = _deep_levels(chunk)
+            keys, _, _, chance = _down(levels, above.value)
+            chance = chance[np.searchsorted(keys, at)]
+            log10 = np.log10(np.where(one, chance, 1 - chance)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(chunk[c].to_numpy()) for c in ("key", "n")] + [pa.array(log10)], ["key", "n", "log10"])
+
+    return dealt.mapInArrow(score, "key long, n long, log10 double")
+
+
+def _counted(docs: DataFrame, training: Column) -> DataFrame:
+    """How often each word, and each byte after its DEPTH preceding bytes, occurs in the training texts.
+
+    The other texts' bytes are counted apart, as OTHER_GRAM.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
 
         def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
             keys, at = np.unique(np.concatenate([k for k, _ in held[kind]]), return_inverse=True)
@@ -185,23 +209,25 @@ def _counted(training: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), kind, np.int32)), pa.array(part), pa.array(n[at : at + 100_000])], ["kind", "key", "n"])
 
         for part in text_slices(batches):
-            hashes, bounds = _word_keys(part["text"])
-            data, offsets, context = padded(part["text"])
-            scored = np.ones(len(data), bool)
-            for back in range(1, DEPTH):
-                scored[offsets[1:] - back] = False
-            grams = (context << np.uint64(8) | data)[scored]
-            end = (np.array([END], np.uint64), np.array([len(part)]))
-            held[WORD] += [np.unique(hashes, return_counts=True), end]
-            held[GRAM].append(np.unique(grams, return_counts=True))
-            for kind in (WORD, GRAM):
-                if sum(len(k) for k, _ in held[kind]) > 2_000_000:
-                    yield from rows(kind)
-        for kind in (WORD, GRAM):
+            learned = part.filter(part["training"])["text"]
+            end = (np.array([END], np.uint64), np.array([len(learned)]))
+            if len(learned):
+                held[WORD] += [np.unique(_word_keys(learned)[0], return_counts=True), end]
+                held[GRAM].append(np.unique(_gram_keys(learned)[0], return_counts=True))
+            if len(learned) < len(part):
+                other = part.filter(pc.invert(part["training"]))["text"]
+                held[OTHER_GRAM].append(np.unique(_gram_keys(other)[0], return_counts=True))
+            for kind in (WORD, GRAM, OTHER_GRAM):
+                if sum(len(k) for k, _ in held[kind]) > 3_000_000:
+                    held[kind] = [merged(kind)]
+                    if len(held[kind][0][0]) > 1_500_000:
+                        yield from rows(kind)
+        for kind in (WORD, GRAM, OTHER_GRAM):
             if held[kind]:
                 yield from rows(kind)
 
-    return training.select("text").mapInArrow(count, COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    marked = docs.select("text", F.coalesce(training, F.lit(False)).alias("training"))
+    return marked.mapInArrow(count, COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def _word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -212,24 +238,16 @@ def _word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return Spans(data).hashes(starts, ends), bounds
 
 
-def _tree(counts: DataFrame) -> ContextTree:
-    """The tree of all contexts that hold their least share of the training bytes."""
-    grams = counts.where(F.col("kind") == GRAM)
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    context = F.shiftright("key", 8)
-    depth = F.explode(F.array(*map(F.lit, range(DEPTH + 1)))).alias("depth")
-    cut = F.element_at(F.array(*(F.lit((1 << 8 * d) - 1).cast("long") for d in range(DEPTH + 1))), F.col("depth") + 1)
-    following = (
-        grams.select(context.alias("context"), F.col("key").bitwiseAND(255).alias("symbol"), "n", depth)
-        .groupBy("depth", F.col("context").bitwiseAND(cut).alias("context"), "symbol")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("depth", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-        .where(F.col("total") * LEAST_SHARE >= total)
-        .select("depth", "context", F.inline("next"))
-        .toArrow()
-    )
-    return weigh(*(following[c].to_numpy().astype(np.int64) for c in ("depth", "context", "symbol", "n")))
+def _most_frequent(grams: DataFrame) -> Column:
+    """Whether a gram is so frequent that it and all that are more frequent are at most MOST_SENT."""
+    size = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in sorted(grams.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > MOST_SENT:
+            break
+        least = row["size"]
+    return F.lit(False) if least is None else size >= least
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -243,57 +261,68 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rows nothing is known and every byte gets the same chance.
 
     Words are told apart by 64-bit hashes. Words that make up at least one in
-    ``2 ** 20`` training tokens, so at most that many, are sent to all tasks;
-    the others are looked up by a join.
+    ``2 ** 20`` training tokens, so at most that many, are sent to all tasks,
+    and so are the ``2 ** 20`` most frequent bytes with their contexts; the
+    others are looked up by a join.
     """
-    counts = saved(_counted(docs.where(training)), "text-counts")
+    counts = saved(_counted(docs, training), "text-counts")
     known_words = counts.where(F.col("kind") == WORD)
     tokens, distinct = known_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = (F.col("n") * FREQUENT_SHARE >= tokens) | (F.col("key") == END)
     frequent = known_words.where(often).select("key", "n").toArrow()
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(
-        (Table(frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(np.int64), 0), _tree(counts))
-    )
+    trained = F.sum(F.when(F.col("kind") == GRAM, F.col("n")).otherwise(0))
+    grams = counts.where(F.col("kind") != WORD).groupBy("key").agg(F.sum("n").alias("n"), trained.alias("trained"))
+    grams = saved(gram_scores(grams), "gram-scores")
+    sent = _most_frequent(grams)
+    common = grams.where(sent).select("key", F.col("log10").cast("float")).toArrow()
+    # Sent as plain arrays: the lookup tables made of them are several times larger.
+    model = docs.sparkSession.sparkContext.broadcast((
+        (frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(np.int64), 0),
+        (common["key"].to_numpy().view(np.uint64), common["log10"].to_numpy(), 1),
+    ))
     whole = tokens + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_counts, tree = model.value
+        word_counts, gram_log10 = (Table(*values) for values in model.value)
         ends = int(word_counts[np.array([END], np.uint64)][0])
         for part in text_slices(batches):
             hashes, bounds = _word_keys(part["text"])
             seen = word_counts[hashes]
             log10 = np.where(seen > 0, np.log10((seen + 0.1) / whole) if whole else 0.0, 0.0)
+            keys, edges = _gram_keys(part["text"])
+            chance = gram_log10[keys].astype(float)
             row, doc_id = part["row"].to_numpy(), part["doc_id"].to_numpy(zero_copy_only=False)
             base = sums(log10, bounds) + (np.log10((ends + 0.1) / whole) if whole else 0.0)
+            none = np.zeros(len(row), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (row, doc_id, row, np.zeros(len(row), np.int64), np.diff(bounds) + 1, sums(seen > 0, bounds) + (ends > 0), base, tree.scores(part["text"]))], NAMES
-            )
-            # Words that are not frequent: one row for each text and word.
-            at = np.flatnonzero(seen == 0)
-            text_no = np.searchsorted(bounds, at, "right") - 1
-            order = np.lexsort((hashes[at], text_no))
-            key, text_no = hashes[at][order], text_no[order]
-            new = np.ones(len(key), bool)
-            new[1:] = (key[1:] != key[:-1]) | (text_no[1:] != text_no[:-1])
-            first = np.flatnonzero(new)
-            n = np.diff(np.append(first, len(key)))
-            zero = np.zeros(len(first), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (row[text_no[first]], doc_id[text_no[first]], key[first].view(np.int64), n, zero, zero, zero.astype(float), zero.astype(float))], NAMES
+                [pa.array(x) for x in (row, doc_id, none.astype(np.int32), row, none, np.diff(bounds) + 1, sums(seen > 0, bounds) + (ends > 0), base, sums(np.where(chance > 0, 0.0, chance), edges))], NAMES
             )
+            # Words and bytes that are not frequent: one row for each text and key.
+            for kind, keys, at, bounds in ((WORD, hashes, np.flatnonzero(seen == 0), bounds), (GRAM, keys, np.flatnonzero(chance > 0), edges)):
+                text_no = np.searchsorted(bounds, at, "right") - 1
+                order = np.lexsort((keys[at], text_no))
+                key, text_no = keys[at][order], text_no[order]
+                new = np.ones(len(key), bool)
+                new[1:] = (key[1:] != key[:-1]) | (text_no[1:] != text_no[:-1])
+                first = np.flatnonzero(new)
+                n = np.diff(np.append(first, len(key)))
+                zero = np.zeros(len(first), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (row[text_no[first]], doc_id[text_no[first]], np.full(len(first), kind, np.int32), key[first].view(np.int64), n, zero, zero, zero.astype(float), zero.astype(float))], NAMES
+                )
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, SCORED)
-    rare = known_words.where(~often).select("key", F.col("n").alias("seen"))
+    rare = known_words.where(~often).select("kind", "key", F.col("n").alias("seen"), F.lit(0.0).alias("log10"))
+    rare = rare.unionByName(grams.where(~sent).select(F.lit(GRAM).alias("kind"), "key", F.lit(None).cast("long").alias("seen"), "log10"))
     log10 = F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / F.lit(whole)) if whole else F.lit(0.0)
     return (
-        parts.join(rare, "key", "left")
+        parts.join(rare, ["kind", "key"], "left")
         .groupBy("row", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(F.col("seen").isNull(), 0).otherwise(F.col("n"))).alias("n_known"),
-            F.sum(F.col("base") + F.col("n") * log10).alias("base_score"),
-            F.sum("score").alias("score"),
+            F.sum(F.col("base") + F.when(F.col("kind") == WORD, F.col("n") * log10).otherwise(0.0)).alias("base_score"),
+            F.sum(F.col("score") + F.when(F.col("kind") == GRAM, F.col("n") * F.col("log10")).otherwise(0.0)).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

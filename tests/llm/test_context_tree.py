@@ -1,14 +1,13 @@
 import re
 from collections import Counter
-from math import log10
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.llm import context_tree
-from orderhouse.llm.context_tree import Table, score_texts, weigh
+from orderhouse.llm.context_tree import Table, gram_scores, score_texts
 
 from .conftest import as_docs
 
@@ -38,10 +37,64 @@ def test_probabilities_add_up_and_known_text_is_likelier(spark):
     docs = as_docs(spark, ["the cat sat on the mat and the dog sat on the cat"] * 50 + ["the dog and the cat", "xq zvw kkj qqp zzxvb"])
     scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 50).collect()}
     assert scores[50] > scores[51] / 3
-    text = np.frombuffer(b"abracadabra" * 9, np.uint8).astype(np.int64)
-    tree = weigh(np.repeat([0, 1], len(text) - 1), np.concatenate([0 * text[1:], text[:-1]]), np.tile(text[1:], 2), np.ones(2 * len(text) - 2, np.int64))
-    assert np.allclose((10.0 ** tree.log10).sum(axis=1), 1, atol=1e-5)
-    assert tree.scores(pa.array(["abra"]))[0] > tree.scores(pa.array(["aabr"]))[0]
+    text = b"\0" * 5 + b"abracadabra" * 9
+    seen = Counter(int.from_bytes(text[i : i + 6]) for i in range(len(text) - 5))
+    contexts = {key >> 8 for key in seen} | {int.from_bytes(b"zzabr")}
+    keys = [(c << 8 | symbol, 1, seen[c << 8 | symbol]) for c in contexts for symbol in range(256)]
+    total = Counter()
+    for r in gram_scores(spark.createDataFrame(keys, "key long, n long, trained long")).collect():
+        total[r.key >> 8] += 10**r.log10
+    assert len(total) == len(contexts) and all(abs(t - 1) < 1e-9 for t in total.values())
+    docs = as_docs(spark, ["abracadabra" * 9, "abra", "aabr"])
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert scores[1] > scores[2]
+
+
+def plain_score(training, text):
+    """The context tree of the training texts, followed bit by bit for one text."""
+    seen = {}
+
+    def decisions(text):
+        data = b"\0" * 5 + text.encode() + b"\0"
+        for i in range(5, len(data)):
+            for k in range(8):
+                node = (k, data[i] >> (8 - k))
+                yield [(data[i - d : i], node) for d in range(6)], data[i] >> (7 - k) & 1
+
+    for path, bit in (x for t in training for x in decisions(t)):
+        for at in path:
+            seen.setdefault(at, [0, 0])[bit] += 1
+    kt = {at: lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi) for at, (a, b) in seen.items()}
+    own, below, split = {}, {}, Counter()
+    for at in sorted(seen, key=lambda at: -len(at[0])):
+        context, node = at
+        own[at], below[at] = 1, kt[at]
+        if len(context) < 5:
+            both = max(kt[at], split[at]) + log(1 + exp(-abs(kt[at] - split[at])))
+            own[at], below[at] = exp(kt[at] - both), both - log(2)
+        if context:
+            split[context[1:], node] += below[at]
+    score = 0
+    for path, bit in decisions(text):
+        chance, mixed, left = 0.5, 0, 1
+        for at in path:
+            if at in seen:
+                estimate = (seen[at][1] + 0.5) / (sum(seen[at]) + 1)
+                chance = mixed + left * estimate
+                mixed, left = mixed + left * own[at] * estimate, left * (1 - own[at])
+        score += log10(chance if bit else 1 - chance)
+    return score
+
+
+@pytest.mark.parametrize("most_sent", [context_tree.MOST_SENT, 40, 0])
+def test_contexts_count_however_rare_they_are(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(context_tree, "MOST_SENT", most_sent)  # so that both ways of looking bytes up are used
+    monkeypatch.setattr(context_tree, "CHUNK", 5)
+    training = ["the cat sat on the mat " * 4000, "quartz jinx", "quartz jinx"]
+    docs = as_docs(spark, [*training, "quartz jinx", "the quartz cat", "Ωmega", ""])
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 3).collect()}
+    for i, text in enumerate(["quartz jinx", "the quartz cat", "Ωmega", ""], start=3):
+        assert got[i] == pytest.approx(plain_score(training, text), rel=1e-5)
 
 
 def test_nothing_to_learn_from(no_docs, odd_docs):
