@@ -25,6 +25,25 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
 
 
 def even_bins(sizes: list[int], shards: int) -> list[int]:
+    """Pack into at most ``shards`` bins, as even as the items allow.
+
+    An item above the even share of what is left gets a bin of its own; the
+    others go into the remaining bins, of the smallest capacity that suffices.
+    """
+    order, rest, alone = sorted(range(len(sizes)), key=lambda i: -sizes[i]), sum(sizes), 0
+    while alone < min(len(sizes), shards - 1) and sizes[order[alone]] * (shards - alone) > rest:
+        rest -= sizes[order[alone]]
+        alone += 1
+    bins = [0] * len(sizes)
+    for number, i in enumerate(order[:alone]):
+        bins[i] = number
+    others = sorted(order[alone:])
+    for i, number in zip(others, _least_capacity([sizes[i] for i in others], shards - alone)):
+        bins[i] = alone + number
+    return bins
+
+
+def _least_capacity(sizes: list[int], shards: int) -> list[int]:
     """Pack into at most ``shards`` bins of the smallest capacity that suffices."""
     if not sizes:
         return []
@@ -47,7 +66,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = 4096, slot_
     ``docs`` needs doc_id and text; other columns are ignored. Size is the
     UTF-8 bytes of the text plus one (1 for a null text). Equal texts form a
     group that stays in one shard (null texts another), so shards are as even
-    as the largest group allows. Repeated rows count one by one; an empty
+    as the groups allow: one above the even share has a shard to itself. Repeated rows count one by one; an empty
     table gives an empty result.
 
     Groups above a ``bundles``-th of a shard are packed one by one, of which

@@ -26,6 +26,16 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(len(s) == 1 for s in shard_of.values())
 
 
+def test_a_group_of_a_third_of_all_bytes_leaves_the_other_shards_even(spark):
+    texts = ["t" * (i * 31 % 500) + str(i) for i in range(2000)] + ["the same text " * 18] * 1000
+    size = defaultdict(int)
+    for r in shard_documents(as_docs(spark, texts)).collect():
+        size[r.shard] += r.size
+    *others, largest = sorted(size.values())
+    assert largest == 1000 * (14 * 18 + 1) and 0.3 < largest / sum(size.values()) < 0.37
+    assert len(others) == 7 and max(others) <= 1.01 * min(others)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = shard_documents(odd_docs).collect()
     assert len(rows) == odd_docs.count()
