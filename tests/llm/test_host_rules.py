@@ -40,5 +40,16 @@ def test_a_failing_host_takes_its_other_documents_along(spark):
     assert kept[1001] and kept[2000]
 
 
+def test_symbols_repeated_lines_and_word_length_count(spark):
+    lines = "\n".join(["one line of words"] * 4 + [PLAIN])
+    bad = [PLAIN + " #" * 5, lines, " ".join("abcdefghijklm"[i % 13] + str(i % 10) for i in range(40)), " ".join(f"averylongword{i}" for i in range(40))]
+    docs = as_docs(spark, bad + [PLAIN] * 40, "mixed").union(as_docs(spark, [PLAIN + " #" * 5] * 30 + [PLAIN], "noisy", 100))
+    for n in range(6):
+        docs = docs.union(as_docs(spark, [PLAIN] * 30, f"good{n}", 200 + 100 * n))
+    rows = {r.doc_id: r for r in judge_documents(docs).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert {i for i, r in rows.items() if not r.kept} == {*range(4), *range(100, 131)}
+
+
 def test_no_documents(no_docs):
     assert judge_documents(no_docs).count() == 0
