@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .context_tree import score_texts
@@ -13,7 +15,9 @@ from .repeats import remove_repeats
 from .sharding import shard_documents
 from .similar_texts import similar_texts
 from .site_style import extract_main_text
+from .storage import saved
 from .top_inner_products import top_inner_products
+from .vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +83,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors as four bytes each, with what that loses by vector and by label, and a checksum of the codebooks."""
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"))
+    codes = saved(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    books_sha256 = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books_sha256).alias("codebooks_sha256")
+    )
