@@ -6,6 +6,7 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .chat_windows import chat_windows, read_turns, unescaped
 from .context_tree import score_texts
 from .host_rules import judge_documents
 from .language import identify_languages
@@ -94,3 +95,17 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books_sha256).alias("codebooks_sha256")
     )
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """What the formatted windows of each conversation say, and what is learned from them, as read back from their text."""
+    windows = read_turns(chat_windows(turns))
+    said = F.array_join(F.transform("said", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(F.transform("loss", lambda s: unescaped(F.substring("text", s["start"] + 1, s["length"]))), "")
+    parts = windows.select("conv_id", F.struct("window", said.alias("said"), learned.alias("learned")).alias("part"), F.size("said").alias("n"), F.length("text").alias("chars"))
+    whole = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"))
+    joined = lambda name: F.array_join(F.transform("parts", lambda p: p[name]), "")
+    whole = whole.select("conv_id", "n_turns", "formatted_chars", joined("said").alias("said"), joined("learned").alias("learned"))
+    return whole.select(
+        "conv_id", "n_turns", F.sha2("said", 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars"
+    )
