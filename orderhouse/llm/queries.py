@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .chat_windows import chat_windows, read_turns, unescaped
 from .context_tree import score_texts
+from .conversation_trie import conversation_paths, conversation_trie
 from .host_rules import judge_documents
 from .language import identify_languages
 from .mixture import mix_sources
@@ -109,3 +112,36 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
     return whole.select(
         "conv_id", "n_turns", F.sha2("said", 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars"
     )
+
+
+def _joined_sha256(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each path, the hash of its sorted chunks of ids, taken one after the other."""
+    path, running = None, None
+    for batch in batches:
+        done = []
+        for key, ids in zip(batch["path_sha256"].to_pylist(), batch["ids"].to_pylist()):
+            if key == path:
+                running.update(b"," + ids.encode())
+            else:
+                done += [(path, running.hexdigest())] if running else []
+                path, running = key, sha256(ids.encode())
+        yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], pa.string()) for i in (0, 1)], ["path_sha256", "ends_sha256"])
+    if running:
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.string()) for x in (path, running.hexdigest())], ["path_sha256", "ends_sha256"])
+
+
+def shared_beginnings(turns: DataFrame, without_turns: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations, how many share it, what that saves, and a hash of the ids that end there."""
+    paths = conversation_paths(turns, without_turns)
+    # Ids are joined in chunks of a fixed range, so those of very common conversations never meet in one row.
+    chunk = F.shiftright("conv_id", 12).alias("chunk")
+    chunks = paths.groupBy("path_sha256", chunk).agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    ends = chunks.repartition("path_sha256").sortWithinPartitions("path_sha256", "chunk").mapInArrow(_joined_sha256, "path_sha256 string, ends_sha256 string")
+    nodes = saved(conversation_trie(paths), "trie-nodes")
+    # Apart, because nodes where nothing ends would all meet in one task of the join.
+    ended = nodes.where("path_sha256 IS NOT NULL").join(ends, "path_sha256", "left")
+    both = ended.unionByName(nodes.where("path_sha256 IS NULL").withColumn("ends_sha256", F.lit(None).cast("string")))
+    return both.select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(sha256().hexdigest())).alias("ends_sha256"),
+    )
