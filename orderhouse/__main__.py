@@ -1,6 +1,6 @@
 """Command line: load landed exports into a stored warehouse.
 
-    python -m orderhouse refresh LANDING_FOLDER WAREHOUSE_FOLDER [--incremental] [--csv]
+    python -m orderhouse refresh LANDING_FOLDER WAREHOUSE_FOLDER [--csv]
     python -m orderhouse compact WAREHOUSE_FOLDER
 
 ``LANDING_FOLDER`` holds ``feed_manifest`` and the three feed tables as
@@ -8,8 +8,9 @@ Parquet or, with ``--csv``, one folder of CSV files per export, named by
 its date. Exports already recorded as complete in ``WAREHOUSE_FOLDER`` are
 skipped, so rerunning after new exports land loads just those, and
 rerunning after a failure resumes where the load stopped. Prints one line
-per run, and ends with an error if the mart breaks a rule. ``compact`` folds
-the changes that incremental loads stored into whole tables.
+per run. If runs failed or left a broken mart, the command ends with an error
+that names each one's export, file or table, rule and number of rows.
+``compact`` folds the stored changes into whole tables.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from orderhouse.plans.runner import WarehouseRunner
+from orderhouse.plans.runner import WarehouseRunner, failures
 from orderhouse.schemas import WAREHOUSE_TABLES
 from orderhouse.sources.csv_files import read_csv_landing
 from orderhouse.sources.feeds import read_landing
@@ -32,7 +33,6 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="run every landed export not yet loaded")
     refresh.add_argument("landing")
     refresh.add_argument("warehouse")
-    refresh.add_argument("--incremental", action="store_true", help="write only inserted or changed keys")
     refresh.add_argument("--csv", action="store_true", help="the landing folder holds CSV files")
     compact = sub.add_parser("compact", help="fold stored changes into whole tables")
     compact.add_argument("warehouse")
@@ -45,11 +45,11 @@ def main(argv: list[str] | None = None) -> None:
             store.compact(spec)
         return
     landing = (read_csv_landing if args.csv else read_landing)(spark, args.landing)
-    records = WarehouseRunner(spark, args.warehouse, landing, incremental=args.incremental).run_all()
+    records = WarehouseRunner(spark, args.warehouse, landing).run_all()
     for record in records:
         print(json.dumps(record.as_dict(), sort_keys=True))
-    if records and records[-1].validation_passed is False:
-        raise SystemExit(f"export {records[-1].export_id}: the order mart breaks the rule {records[-1].first_failure or 'named by validate_final_orders'}")
+    if failures(records):
+        raise SystemExit("\n".join(failures(records)))
 
 
 if __name__ == "__main__":

@@ -418,12 +418,12 @@ def city_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- stored warehouse jobs
 
 
-def _runner(spark: SparkSession, folder: str, purpose: str, incremental: bool = False):
+def _runner(spark: SparkSession, folder: str, purpose: str):
     from orderhouse.plans.runner import WarehouseRunner
     from orderhouse.session import fresh_folder
 
     landing, staging = _staged(spark, folder)
-    return WarehouseRunner(spark, fresh_folder(spark, purpose), landing, staging=staging, incremental=incremental)
+    return WarehouseRunner(spark, fresh_folder(spark, purpose), landing, staging=staging)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,7 +471,7 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_at: tuple[int, str]
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every export writing only inserted or changed keys per upsert; return the mart."""
-    runner = _runner(spark, folder, "incremental", incremental=True)
+    runner = _runner(spark, folder, "incremental")
     runner.run_all()
     return runner.table(FINAL_ORDERS)
 

@@ -21,8 +21,9 @@ MART_RULES = [
 
 
 def mart_check_counts(mart: DataFrame) -> DataFrame:
-    """One row with the violation count of every mart rule."""
+    """One row with the number of rows and the violation count of every mart rule."""
     return mart.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("not_empty"),
         F.count_if(F.col("order_id").isNull()).alias("order_id_not_null"),
         F.count_if(F.col("customer_id").isNull()).alias("customer_id_not_null"),
@@ -73,7 +74,7 @@ def first_failure(mart: DataFrame) -> str | None:
 
 
 def validate_or_raise(mart: DataFrame) -> None:
-    """Fail the job naming the first failing mart rule."""
+    """Stop with the first mart rule that fails, if any."""
     rule = first_failure(mart)
     if rule is not None:
-        raise QualityError(f"Data quality failed: final_orders {rule}")
+        raise QualityError(f"final_orders breaks the rule {rule}; validate_final_orders lists how many rows do")

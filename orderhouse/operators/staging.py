@@ -13,6 +13,8 @@ and no file is ever gathered into one task. Rules:
 * ``out_of_range``: a numeral too large for its column.
 * ``bad_timestamp``: a timestamp text that is malformed or not a real date and time.
 * ``too_long``: text longer than its column allows, in code points.
+* ``null_key``: a customer or line whose ``customer_id`` or ``order_id`` the file leaves out.
+* ``undecodable``: lines of a text file that are not UTF-8.
 
 A value the file leaves out (NULL) is judged like a blank field, the
 way a short CSV row reads: a blank zip or optional timestamp is
@@ -21,7 +23,8 @@ allowed, a blank line number, price or required timestamp is not.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,7 @@ from orderhouse.schemas import (
     CUSTOMERS,
     FEEDS,
     ITEMS,
+    LOAD_RULES,
     MAX_CHARS,
     OPTIONAL_ORDER_TIMESTAMPS,
     ORDERS,
@@ -41,7 +45,8 @@ from orderhouse.schemas import (
 from orderhouse.session import fresh_folder
 from orderhouse.sources.feeds import Landing, bound_rows, feed_files, feed_set_check
 
-ROW_RULES = [r for r in RULES if r != "missing_column"]
+FILE_RULES = ("missing_column", "undecodable")
+ROW_RULES = [r for r in LOAD_RULES if r not in FILE_RULES]
 
 q = P.col_sql
 
@@ -110,6 +115,7 @@ def judge_customers(rows: DataFrame) -> DataFrame:
             "bad_integer": f"({zip_judged} AND NOT {P.integer_numeral_sql(zip_text)})",
             "out_of_range": f"({zip_judged} AND {P.integer_numeral_sql(zip_text)} AND _customer_zip_code_prefix IS NULL)",
             "too_long": _too_long(["customer_id", "customer_unique_id", "customer_city", "customer_state"]),
+            "null_key": f"({_has('customer_id')} AND customer_id IS NULL)",
         },
         ["customer_id"],
         _has("customer_id"),
@@ -160,6 +166,7 @@ def judge_items(rows: DataFrame) -> DataFrame:
             "bad_number": _any([f"({_has(c)} AND NOT {P.decimal_numeral_sql(q(c))})" for c in money]),
             "bad_timestamp": f"({_has('shipping_limit_date')} AND _shipping_limit_date IS NULL)",
             "too_long": _too_long(["order_id", "product_id", "seller_id"]),
+            "null_key": f"({_has('order_id')} AND order_id IS NULL)",
         },
         ["order_id", "_order_item_id"],
         f"({_has('order_id')} AND _order_item_id IS NOT NULL)",
@@ -174,10 +181,10 @@ def judged_rows(landing: Landing, feed: str) -> DataFrame:
     return JUDGES[feed](bound_rows(landing, feed))
 
 
-def row_rules() -> Column:
+def row_rules(rules: tuple[str, ...] = RULES) -> Column:
     """Sorted names of the rules a judged row breaks, ``missing_column`` included."""
     names = [F.when(F.col("missing_count") > 0, F.lit("missing_column"))]
-    names += [F.when(F.col(r), F.lit(r)) for r in ROW_RULES]
+    names += [F.when(F.col(r), F.lit(r)) for r in rules if r in ROW_RULES]
     return F.array_sort(F.array_compact(F.array(*names)))
 
 
@@ -192,16 +199,17 @@ def file_verdicts(landing: Landing, feed: str, judged: DataFrame | None = None)
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(r)).alias(r) for r in ROW_RULES],
     )
-    files = feed_files(landing.manifest, feed).select("export_id", "feed", "missing_count")
+    files = feed_files(landing.manifest, feed).select("export_id", "feed", "missing_count", "undecodable_lines")
     out = files.join(counts, "export_id", "left").select(
         "export_id",
         "feed",
         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
         F.col("missing_count").cast("bigint").alias("missing_column"),
+        F.col("undecodable_lines").cast("bigint").alias("undecodable"),
         *[F.coalesce(F.col(r), F.lit(0)).alias(r) for r in ROW_RULES],
     )
-    ok = F.col("missing_column") == 0
-    for r in ROW_RULES:
+    ok = F.lit(True)
+    for r in LOAD_RULES:
         ok = ok & (F.col(r) == 0)
     return out.withColumn("passes", ok)
 
@@ -245,6 +253,16 @@ class Staging:
     exports: list[ExportStatus]
     file_rows: dict[tuple[int, str], int]
 
+    def only_exports(self, export_ids: Iterable[int]) -> Staging:
+        """The same staged rows as if only these exports had landed."""
+        ids = list(export_ids)
+        exports = [e for e in self.exports if e.export_id in ids]
+        return replace(self, landing=self.landing.only_exports(ids), verdicts=self.verdicts.where(F.col("export_id").isin(ids)), exports=exports)
+
+    def without_exports(self, export_ids: Iterable[int]) -> Staging:
+        """The same staged rows as if these exports had not landed."""
+        return self.only_exports({e.export_id for e in self.exports} - set(export_ids)) if export_ids else self
+
     def export_status(self) -> DataFrame:
         """Per export in the manifest: whether it may run, each file's verdict and ``staging_ok``."""
         rows = [
@@ -350,7 +368,7 @@ def staging_violations(staging: Staging) -> DataFrame:
     return violations_of(staging.verdicts)
 
 
-def violations_of(v: DataFrame) -> DataFrame:
+def violations_of(v: DataFrame, rules: tuple[str, ...] = RULES) -> DataFrame:
     """Per-file verdicts stacked into one row per (file, rule) with violations."""
     stacked = v.select(
         "export_id",
@@ -359,7 +377,7 @@ def violations_of(v: DataFrame) -> DataFrame:
             F.array(
                 *[
                     F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violating_rows"))
-                    for r in RULES
+                    for r in rules
                 ]
             )
         ).alias("v"),
@@ -367,7 +385,7 @@ def violations_of(v: DataFrame) -> DataFrame:
     return stacked.where(F.col("violating_rows") > 0)
 
 
-def quarantine(staging: Staging) -> DataFrame:
+def quarantine(staging: Staging, rules: tuple[str, ...] = RULES) -> DataFrame:
     """Every raw row that breaks a staging rule, with its fields and the rules it breaks.
 
     ``fields`` holds the row's values in the feed's required column order
@@ -382,16 +400,21 @@ def quarantine(staging: Staging) -> DataFrame:
             F.col("export_id").cast("bigint").alias("export_id"),
             F.lit(feed).alias("feed"),
             F.array(*[F.col(c).cast("string") for c in cols]).alias("fields"),
-            row_rules().alias("rules"),
+            row_rules(rules).alias("rules"),
         ).where(F.size("rules") > 0)
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
+def rejected_rows(staging: Staging, export_id: int) -> DataFrame:
+    """The rows for which an export's files do not stage, with the rules they break."""
+    return quarantine(staging, LOAD_RULES).where(F.col("export_id") == F.lit(export_id))
+
+
 def broken_rules(staging: Staging, export_id: int) -> str | None:
     """Each file of an export with the rules it breaks and how many rows do, or None."""
     bad = (
-        staging_violations(staging)
+        violations_of(staging.verdicts, LOAD_RULES)
         .where(F.col("export_id") == F.lit(export_id))
         .orderBy("feed", "rule")
         .collect()

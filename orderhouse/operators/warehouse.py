@@ -118,7 +118,7 @@ def align(df: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> Data
     missing = [c for c in spec.columns if c not in df.columns]
     if missing:
         raise ValueError(
-            f"[{spec.name}] missing required columns {missing}; available {df.columns}"
+            f"cannot build {spec.name} without {', '.join(missing)}: add them to the given rows, which have {', '.join(df.columns)}"
         )
     return df.select(
         *keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions import parsing as P
 from orderhouse.operators import warehouse as W
 from orderhouse.operators.quality import MART_RULES
-from orderhouse.operators.staging import Staging, staging_violations
+from orderhouse.operators.staging import Staging, violations_of
 from orderhouse.plans.replay import Replay
 from orderhouse.schemas import (
     CUSTOMERS,
@@ -460,9 +460,8 @@ def held_back_orders(landing: Landing, replay: Replay) -> DataFrame:
 def load_failure_report(landing: Landing, replay: Replay) -> DataFrame:
     """What stopped or marred each export's load: step, file or table, rule and rows at fault.
 
-    An export without a required file has one row per missing file. Rows with
-    a NULL key are reported as ``null_key``, though alone they fail no file.
-    The mart is judged as each applied run left it, by its first failing check.
+    An export without a required file has one row per missing file. The mart
+    is judged as each applied run left it, by its first failing check.
     """
 
     def problem(step: str, subject: str | Column, rule: str | Column, rows: str) -> list[Column]:
@@ -472,11 +471,8 @@ def load_failure_report(landing: Landing, replay: Replay) -> DataFrame:
     missing = feed_set_check(landing.manifest).select(BATCH, F.explode("missing").alias("file"))
     found = missing.select(*problem("feed_check", F.col("file"), "missing_file", "NULL"))
     ready = F.col(BATCH).isin([k for k, outcome in run_outcomes(replay).items() if outcome != "skipped"])
-    broken = staging_violations(replay.staging).where(ready)
+    broken = violations_of(replay.staging.verdicts, LOAD_RULES).where(ready)
     found = found.unionByName(broken.select(*problem("staging", F.col("feed"), F.col("rule"), "violating_rows")))
-    for feed, key in ((CUSTOMERS, "customer_id"), (ITEMS, "order_id")):
-        unnamed = bound_rows(landing, feed).where(ready & F.col(f"has_{key}") & F.col(key).isNull())
-        found = found.unionByName(unnamed.groupBy(BATCH).count().select(*problem("staging", feed, "null_key", "count")))
     unknown = replay.orphan_orders.groupBy(BATCH).count()
     found = found.unionByName(unknown.select(*problem("fact_order", "fact_order", "unknown_customer", "count")))
 

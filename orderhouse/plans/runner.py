@@ -10,19 +10,20 @@ Each run of export ``k``:
 5. checks that every order's customer is in the stored dimension; any
    orphan order ends the run here (the dimension stays upserted);
 6. upserts the order facts; then, concurrently, the lines whose order is
-   stored (counting the orphan lines it drops) and the mart: every
-   stored order fact with its stored customer;
+   stored (counting the orphan lines it drops) and the mart rows that can
+   have changed: those of the run's orders, and those of customers
+   upserted since the last mart upsert;
 7. validates the stored mart and records the run as complete.
 
-Every table write publishes a new version (``orderhouse.sources.tables``),
-so a failed or interrupted step leaves each table at its previous
-complete version, and a restart continues with the first export that
-has no completion record; an interrupted run is redone in full, which
-upserts make harmless. An upsert that changes nothing writes nothing,
-so a repeated run leaves every table as it was. In incremental mode an
-upsert publishes only the keys it inserts or changes, and the mart
-re-evaluates only orders upserted by the run or whose customer changed
-since the last mart upsert.
+An upsert looks only at stored rows with a submitted key, writes only the
+keys it inserts or changes, and counts them in the same job. Where the
+export is small, its keys are sent to the stored rows, so these are not
+exchanged. Writes take effect by ``orderhouse.sources.tables``, so a
+failed or interrupted step leaves each table at its previous complete
+version, and a restart continues with the first export that has no
+completion record; an interrupted run is redone in full, which upserts
+make harmless. An upsert that changes nothing writes nothing, so a
+repeated run leaves every table as it was.
 
 Staging judges every landed file in one parallel pass up front (files
 are judged independently, so this equals judging them run by run); the
@@ -31,8 +32,10 @@ be run are staged.
 
 An export that was skipped or failed is run again once its files have
 changed. If newer exports were applied meanwhile, its rows must not
-replace theirs, so the tables are then rebuilt from all landed exports
-by the closed-form replay, which gives what loading in order gives.
+replace theirs, so the tables are then brought to what loading all
+exports in order gives, which the closed-form replay computes. The same
+happens when exports are withdrawn. Only keys that differ are written, to
+all tables at once.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ from pyspark.sql import functions as F
 from orderhouse.operators import quality as Q
 from orderhouse.operators import upsert as U
 from orderhouse.operators import warehouse as W
-from orderhouse.operators.staging import Staging, broken_rules, build_staging, quarantine
+from orderhouse.operators.staging import Staging, broken_rules, build_staging, rejected_rows
 from orderhouse.plans.history import run_report
 from orderhouse.plans.replay import replay
 from orderhouse.schemas import (
@@ -63,10 +66,14 @@ from orderhouse.schemas import (
     WAREHOUSE_TABLES,
 )
 from orderhouse.sources.feeds import Landing
-from orderhouse.sources.tables import TableStore
+from orderhouse.sources.tables import TableStore, Transaction
 
 STEPS = ("staging", "dim_customer", "fact_order", "fact_order_item", "final_orders", "validate")
 PROGRESS = "_progress"
+WITHDRAWN = "_withdrawn"
+STAGED = "_staged"
+#: So many keys, of 50 characters at most, are sent to every task rather than exchange the stored rows.
+FEW_KEYS = 200_000
 
 
 class StopRequested(RuntimeError):
@@ -97,22 +104,15 @@ class RunRecord:
 class WarehouseRunner:
     """Runs landed exports into a versioned warehouse under ``root``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        landing: Landing,
-        staging: Staging | None = None,
-        incremental: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, root: str, landing: Landing, staging: Staging | None = None):
         self.spark = spark
         self.store = TableStore(spark, root)
-        self.landing = landing
-        self.staging = staging
-        self.incremental = incremental
+        self.withdrawn = {r["export_id"] for r in self.store.records(WITHDRAWN).values()}
+        self.landing = landing.without_exports(self.withdrawn)
+        self.staging = staging.without_exports(self.withdrawn) if staging else None
         # One row per landed file: which files each export has, and when they landed.
         self.files: dict[int, list[str]] = {}
-        for f in landing.manifest.select("export_id", "file_path", "landed_at").collect():
+        for f in self.landing.manifest.select("export_id", "file_path", "landed_at").collect():
             self.files.setdefault(f["export_id"], []).append(f"{f['file_path']} {f['landed_at']}")
         self.log: list[RunRecord] = []
 
@@ -127,37 +127,104 @@ class WarehouseRunner:
 
     def run_all(self, repeat: int = 1, stop_at: tuple[int, str] | None = None, only: list[int] | None = None) -> list[RunRecord]:
         """Run every export without a completion record, in order, each ``repeat`` times."""
+        if any(not r["settled"] for r in self.store.records(WITHDRAWN).values()):
+            self._settle_withdrawals()
         done = self.completed()
         pending = [k for k in only or self.export_ids() if k not in done]
-        past = self.run_log()
-        applied = max((r.export_id for r in past if r.outcome == "applied"), default=None)
+        applied = max((r.export_id for r in self.run_log() if r.outcome == "applied"), default=None)
         if applied is not None and any(k < applied for k in pending):
-            return self._rebuild()
-        if self.staging is None and pending:
-            # The mart also needs the customers of runs that stopped after the dimension.
-            stopped = [r.export_id for r in past if r.outcome == "fact_order_failed" and r.export_id > (applied or 0)]
-            self.staging = build_staging(self.landing.only_exports(sorted({*pending, *stopped})))
+            return self._reconcile()
+        self._stage(pending)
         for k in pending:
             for _ in range(repeat):
                 self.run_export(k, stop_at)
         return self.log
 
-    def _rebuild(self) -> list[RunRecord]:
-        """Publish the tables and the run log that loading every landed export in order gives."""
-        self.create_tables()
-        whole = replay(self.landing)
-        for spec in (DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS):
-            self.store.write(spec, whole.tables()[spec.name], "full")
-        missing = {k: sorted(set(FEEDS) - {f.rsplit(" ", 2)[0].rsplit("/", 1)[-1] for f in files}) for k, files in self.files.items()}
-        for row in run_report(whole).orderBy("export_id").collect():
-            self._finish(RunRecord(**row.asDict(), missing=missing[row["export_id"]]))
-        return self.log
+    def withdraw(self, export_ids: list[int]) -> None:
+        """Take exports out of the warehouse, as if they had never landed, and never load them again.
+
+        Withdrawing an export twice, or one that loaded nothing, changes no table.
+        """
+        for k in export_ids:
+            if k not in self.withdrawn:
+                loaded = any(r.export_id == k and r.outcome in ("applied", "fact_order_failed") for r in self.run_log())
+                self._note_withdrawal(k, settled=not loaded)
+        self._leave_out(set(export_ids))
+        self._settle_withdrawals()
 
     def table(self, spec: TableSpec) -> DataFrame:
         return self.store.read(spec)
 
+    # ------------------------------------------------------------ all exports at once
+
+    def _note_withdrawal(self, k: int, settled: bool) -> None:
+        self.store.record(WITHDRAWN, f"export-{k:06d}", {"export_id": k, "settled": settled})
+
+    def _leave_out(self, export_ids: set[int]) -> None:
+        self.withdrawn |= export_ids
+        self.landing = self.landing.without_exports(export_ids)
+        self.staging = self.staging.without_exports(export_ids) if self.staging else None
+        self.files = {k: f for k, f in self.files.items() if k not in export_ids}
+
+    def _settle_withdrawals(self) -> None:
+        """Bring the tables to what they are without the withdrawn exports; a stop before the end is made good by the next run."""
+        open_ids = [r["export_id"] for r in self.store.records(WITHDRAWN).values() if not r["settled"]]
+        if open_ids:
+            done = self.completed()
+            self._reconcile([k for k in self.export_ids() if k in done])
+            for k in open_ids:
+                self._note_withdrawal(k, settled=True)
+
+    def _reconcile(self, export_ids: list[int] | None = None) -> list[RunRecord]:
+        """Bring the tables and the run log to what loading these exports (by default, all) in order gives."""
+        export_ids = self.export_ids() if export_ids is None else export_ids
+        landing = self.landing.only_exports(export_ids)
+        covered = self.staging is not None and {e.export_id for e in self.staging.exports} >= set(export_ids)
+        staging = self.staging.only_exports(export_ids) if covered else build_staging(landing)
+        self.create_tables()
+        whole = replay(landing, staging)
+        with self.store.transaction() as writes:
+            for spec in (DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS):
+                U.replace_rows(writes, spec, whole.tables()[spec.name])
+            newest = whole.run_ids[-1:]
+            for feed in FEEDS if newest else ():
+                writes.write(STAGING_TABLES[feed], self._staged(feed, newest[0], staging), "full")
+        if newest:
+            self.store.record(STAGED, "current", self._landed(newest[0]))
+        before = {r.export_id: r for r in self.run_log()}
+        for row in run_report(whole).orderBy("export_id").collect():
+            k = row["export_id"]
+            rec = RunRecord(**row.asDict(), missing=self._missing(k))
+            if rec.outcome == "staging_failed":
+                known = before.get(k)
+                seen = known is not None and known.outcome == rec.outcome and known.files == sorted(self.files[k])
+                self._reject(rec, staging, keep_rows=not seen)
+            elif rec.outcome == "fact_order_failed":
+                rec.first_failure = _unknown_customers(whole.orphan_orders.where(F.col("export_id") == k).count())
+            elif rec.validation_passed is False:
+                rec.first_failure = "final_orders: see validate_final_orders"
+            self._finish(rec)
+        return self.log
+
     # ------------------------------------------------------------ one run
 
+    def _stage(self, export_ids: list[int]) -> None:
+        """Judge the files of these exports, unless the runner already has them."""
+        if self.staging is None and export_ids:
+            # The mart also needs the customers of runs that stopped after the dimension.
+            self.staging = build_staging(self.landing.only_exports(sorted({*export_ids, *self._stopped_before(min(export_ids))})))
+
+    def _stopped_before(self, k: int) -> list[int]:
+        """Runs since the last applied one before ``k`` that upserted the dimension but not the mart."""
+        out = []
+        for rec in reversed(self.run_log()):
+            if rec.export_id < k:
+                if rec.outcome == "applied":
+                    break
+                if rec.outcome == "fact_order_failed":
+                    out.append(rec.export_id)
+        return out
+
     def _stop(self, k: int, step: str, stop_at) -> None:
         if stop_at is not None and stop_at == (k, step):
             raise StopRequested(f"stopped after {step} of export {k}")
@@ -166,30 +233,41 @@ class WarehouseRunner:
         for spec in WAREHOUSE_TABLES:
             self.store.create_if_absent(spec)
 
+    def _missing(self, k: int) -> list[str]:
+        landed = {f.rsplit(" ", 2)[0].rsplit("/", 1)[-1] for f in self.files[k]}
+        return sorted(set(FEEDS) - landed)
+
+    def _reject(self, rec: RunRecord, staging: Staging, keep_rows: bool = True) -> None:
+        """Name the broken rules of an export that does not stage, and set its bad rows aside."""
+        rec.outcome = "staging_failed"
+        rec.first_failure = broken_rules(staging, rec.export_id)
+        if keep_rows:
+            self.store.write_aside("quarantine", rejected_rows(staging, rec.export_id))
+
     def run_export(self, k: int, stop_at: tuple[int, str] | None = None) -> RunRecord:
+        self._stage([k])
+        if all(e.export_id != k for e in self.staging.exports):
+            self.staging = build_staging(self.landing)
         status = next(e for e in self.staging.exports if e.export_id == k)
         rec = RunRecord(k, "applied")
         if not status.proceed:
-            landed = {f for f in FEEDS if getattr(status, _ok_attr(f)) is not None}
-            rec.outcome = "skipped"
-            rec.missing = sorted(set(FEEDS) - landed)
+            rec.outcome, rec.missing = "skipped", self._missing(k)
             return self._finish(rec)
         self.create_tables()
         if not status.staging_ok:
-            rec.outcome = "staging_failed"
-            rec.first_failure = broken_rules(self.staging, k)
-            self.store.write_aside("quarantine", quarantine(self.staging).where(F.col("export_id") == F.lit(k)))
+            self._reject(rec, self.staging)
             return self._finish(rec)
 
-        customers = self._staged(CUSTOMERS, k)
-        orders = self._staged(ORDERS, k)
-        items = self._staged(ITEMS, k)
+        customers, orders, items = (self._staged(f, k) for f in (CUSTOMERS, ORDERS, ITEMS))
+        since = [k, *self._stopped_before(k)]
+        rows = {f: sum(self.staging.file_rows.get((e, f), 0) for e in since) for f in FEEDS}
+        few = sum(rows.values()) <= FEW_KEYS
 
         # The staging tables and the dimension are independent writes: run them as concurrent jobs.
         dim_rows = W.align(W.dim_customer_rows(customers, orders, items), DIM_CUSTOMER)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            staged = pool.submit(self._replace_staging, k, {CUSTOMERS: customers, ORDERS: orders, ITEMS: items})
-            dim = pool.submit(self._upsert, DIM_CUSTOMER, dim_rows)
+            staged = pool.submit(self._refresh_staging, k, {CUSTOMERS: customers, ORDERS: orders, ITEMS: items})
+            dim = pool.submit(self._upsert, DIM_CUSTOMER, dim_rows, rows[CUSTOMERS], few)
             staged.result()
             res = dim.result()
         self._stop(k, "staging", stop_at)
@@ -197,137 +275,96 @@ class WarehouseRunner:
         rec.changes["dim_customer"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "dim_customer", stop_at)
 
-        # The key check and the preparation of the fact upsert run as concurrent jobs;
-        # the prepared fact version is published only when the check passes.
-        dim_keys = self.table(DIM_CUSTOMER).select("customer_id")
-        check = orders.where(F.col("customer_id").isNotNull()).join(dim_keys, "customer_id", "left_anti").limit(1)
+        # The key check and the fact upsert run as concurrent jobs; the facts take effect only if the check passes.
+        named = orders.where("customer_id IS NOT NULL").select("customer_id")
+        known = self.store.matching(DIM_CUSTOMER, named, few).select("customer_id")
+        facts = self.store.transaction()
         fact_rows = W.align(W.fact_order_rows(orders, items), FACT_ORDER)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            orphan_job = pool.submit(check.count)
-            fact_job = pool.submit(self._prepare, FACT_ORDER, fact_rows)
-            orphans = orphan_job.result()
-            prepared, res = fact_job.result()
+            unknown_job = pool.submit(named.join(known, "customer_id", "left_anti").count)
+            res = self._prepare(facts, FACT_ORDER, fact_rows, rows[ORDERS], few)
+            unknown = unknown_job.result()
         rec.fact_order_rows = res.submitted
-        if orphans:
-            prepared.unpersist()
-            rec.outcome = "fact_order_failed"
+        if unknown:
+            facts.discard()
+            rec.outcome, rec.first_failure = "fact_order_failed", _unknown_customers(unknown)
             return self._finish(rec)
-        self._commit(FACT_ORDER, prepared, res)
+        self._close(facts, res)
         rec.changes["fact_order"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order", stop_at)
 
         # Lines and mart both read the stored order fact and nothing else the other writes.
-        stored_orders = self.table(FACT_ORDER)
-        kept = W.align(items.join(stored_orders.select("order_id"), "order_id", "left_semi"), FACT_ORDER_ITEM)
-        mart_facts = stored_orders
-        if self.incremental:
-            mart_facts = self._mart_candidates(k, stored_orders, fact_rows)
-        mart = W.mart_rows(mart_facts, self.table(DIM_CUSTOMER))
-        checks = {} if self.incremental else _mart_checks()
+        parents = self.store.matching(FACT_ORDER, items.select("order_id"), few).select("order_id")
+        kept = W.align(items.join(parents, "order_id", "left_semi"), FACT_ORDER_ITEM)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            lines = pool.submit(self._upsert, FACT_ORDER_ITEM, kept)
-            marts = pool.submit(self._upsert, FINAL_ORDERS, mart, checks)
+            lines = pool.submit(self._upsert, FACT_ORDER_ITEM, kept, rows[ITEMS], few)
+            marts = pool.submit(self._upsert_mart, since, orders, few)
             res, mres = lines.result(), marts.result()
         rec.fact_order_item_rows = res.submitted
         # A staged file stages all its rows, so the lines not kept are the orphans.
         rec.orphan_items = self.staging.file_rows.get((k, ITEMS), 0) - res.submitted
         rec.changes["fact_order_item"] = [res.inserted, res.updated, res.unchanged]
         self._stop(k, "fact_order_item", stop_at)
-        # An incremental run submits only the rows that can have changed.
-        rec.final_orders_rows = self.table(FINAL_ORDERS).count() if self.incremental else mres.submitted
-        rec.changes["final_orders"] = [mres.inserted, mres.updated, mres.unchanged]
-        self._stop(k, "final_orders", stop_at)
 
-        if checks:
-            # The merged rows are the whole stored mart, so their counters are its checks.
-            failure = next((rule for _, rule in Q.MART_RULES if mres.checks[rule] > 0), None)
-        else:
-            failure = Q.first_failure(self.table(FINAL_ORDERS))
-        rec.validation_passed = failure is None
-        rec.first_failure = failure
+        checks = Q.mart_check_counts(self.table(FINAL_ORDERS)).first()
+        rec.final_orders_rows = checks["rows"]
+        # The run submits every stored order to the mart; those it need not look at are unchanged.
+        rec.changes["final_orders"] = [mres.inserted, mres.updated, checks["rows"] - mres.inserted - mres.updated]
+        self._stop(k, "final_orders", stop_at)
+        failed = [f"final_orders: {rule} ({checks[rule]})" for _, rule in Q.MART_RULES if checks[rule] > 0]
+        rec.validation_passed, rec.first_failure = not failed, failed[0] if failed else None
         self._stop(k, "validate", stop_at)
         return self._finish(rec)
 
     # ------------------------------------------------------------ steps
 
-    def _mart_candidates(self, k: int, stored_orders: DataFrame, fact_rows: DataFrame) -> DataFrame:
-        """Stored order facts whose mart row can have changed since the last mart upsert.
+    def _upsert_mart(self, since: list[int], orders: DataFrame, few: bool) -> U.UpsertResult:
+        """Upsert the mart rows that can have changed since the last mart upsert.
 
-        A mart row changes only when its order was upserted by this run or
-        its customer's dimension row was upserted since the last applied
-        run (runs stopped at the key check upsert the dimension without
-        rebuilding the mart). Other rows are left as stored.
+        Those are the rows of this run's orders and of customers upserted since
+        then, also by runs that stopped at the key check.
         """
-        since = [k]
-        for rec in reversed(self.run_log()):
-            if rec.export_id >= k:
-                continue
-            if rec.outcome == "applied":
-                break
-            if rec.outcome == "fact_order_failed":
-                since.append(rec.export_id)
-        customers = (
-            self.staging.staged(CUSTOMERS, require_all_files=True)
-            .where(F.col("export_id").isin(since))
-            .select("customer_id")
-            .distinct()
-        )
-        by_order = stored_orders.join(fact_rows.select("order_id"), "order_id", "left_semi")
-        by_customer = stored_orders.join(customers, "customer_id", "left_semi")
-        return by_order.unionByName(by_customer).dropDuplicates(["order_id"])
-
-    def _staged(self, feed: str, k: int) -> DataFrame:
-        return self.staging.staged(feed, require_all_files=True).where(F.col("export_id") == F.lit(k))
-
-    def _replace_staging(self, k: int, staged: dict[str, DataFrame]) -> None:
-        """Full refresh of the staging tables, unless they already hold this export."""
-        marker = self.store.read_text(f"{self.store.root}/{PROGRESS}_staging/current")
-        if marker == str(k):
-            return
-        for feed, df in staged.items():
-            self.store.write(STAGING_TABLES[feed], df)
-        self.store.write_text(f"{self.store.root}/{PROGRESS}_staging/current", str(k))
-
-    def _upsert(self, spec: TableSpec, source: DataFrame, checks: dict | None = None) -> U.UpsertResult:
-        """Upsert ``source`` into ``spec``; write only when a key is inserted or changed."""
-        rows, res = self._prepare(spec, source, checks)
-        self._commit(spec, rows, res)
-        return res
-
-    def _prepare(self, spec: TableSpec, source: DataFrame, checks: dict | None = None):
-        """Merge ``source`` with the stored rows (cached) and count the changes; nothing is written.
-
-        ``checks`` adds named aggregate columns computed over the merged
-        rows in the same job as the change counts.
-        """
-        target = self.table(spec)
-        if self.incremental:
-            rows = U.classify(target, source, spec)
+        upserted = self.staging.staged(CUSTOMERS, require_all_files=True).where(F.col("export_id").isin(since)).select("customer_id").distinct()
+        stored = self.table(FACT_ORDER)
+        by_order = self.store.matching(FACT_ORDER, orders.select("order_id"), few)
+        by_customer = stored.join(F.broadcast(upserted) if few else upserted, "customer_id", "left_semi")
+        facts = by_order.unionByName(by_customer).dropDuplicates(["order_id"])
+        customers = upserted.unionByName(orders.select("customer_id")).distinct()
+        rows = W.mart_rows(facts, self.store.matching(DIM_CUSTOMER, customers, few))
+        # A customer can have any number of orders, so these are counted first.
+        count = facts.count()
+        return self._upsert(FINAL_ORDERS, rows, count, count <= FEW_KEYS)
+
+    def _staged(self, feed: str, k: int, staging: Staging | None = None) -> DataFrame:
+        return (staging or self.staging).staged(feed, require_all_files=True).where(F.col("export_id") == F.lit(k))
+
+    def _refresh_staging(self, k: int, staged: dict[str, DataFrame]) -> None:
+        """Full refresh of the staging tables, unless they already hold this export's files as they landed."""
+        if self.store.records(STAGED).get("current") != self._landed(k):
+            with self.store.transaction() as writes:
+                for feed, df in staged.items():
+                    writes.write(STAGING_TABLES[feed], df, "full")
+            self.store.record(STAGED, "current", self._landed(k))
+
+    def _landed(self, k: int) -> dict:
+        return {"export_id": k, "files": sorted(self.files[k])}
+
+    def _prepare(self, writes: Transaction, spec: TableSpec, source: DataFrame, rows: int, few: bool) -> U.UpsertResult:
+        """Write an upsert that is yet to take effect; none for a file without rows."""
+        return U.upsert(writes, spec, source, few) if rows else U.UpsertResult()
+
+    def _close(self, writes: Transaction, res: U.UpsertResult) -> None:
+        """Let an upsert take effect if it changes anything."""
+        if res.changed:
+            writes.commit()
         else:
-            rows = U.merged(target, source, spec)
-        rows = rows.persist()
-        change = F.col("_change")
-        aggs = [F.count_if(change == F.lit(c)).alias(c) for c in U.CHANGES]
-        aggs += [col.alias(name) for name, col in (checks or {}).items()]
-        try:
-            row = rows.agg(*aggs).first()
-        except Exception:
-            rows.unpersist()
-            raise
-        res = U.UpsertResult(row["inserted"], row["updated"], row["unchanged"])
-        res.checks = {name: row[name] for name in (checks or {})}
-        return rows, res
-
-    def _commit(self, spec: TableSpec, rows: DataFrame, res: U.UpsertResult) -> None:
-        """Publish prepared rows as the table's next version when anything changed."""
-        try:
-            if res.changed:
-                if self.incremental:
-                    self.store.write(spec, rows.where(F.col("_change").isin("inserted", "updated")), "delta")
-                else:
-                    self.store.write(spec, rows, "full")
-        finally:
-            rows.unpersist()
+            writes.discard()
+
+    def _upsert(self, spec: TableSpec, source: DataFrame, rows: int, few: bool) -> U.UpsertResult:
+        writes = self.store.transaction()
+        res = self._prepare(writes, spec, source, rows, few)
+        self._close(writes, res)
+        return res
 
     def _finish(self, rec: RunRecord) -> RunRecord:
         rec.files = sorted(self.files.get(rec.export_id, []))
@@ -338,26 +375,18 @@ class WarehouseRunner:
     # ------------------------------------------------------------ reports
 
     def run_log(self) -> list[RunRecord]:
-        """Every recorded run, in export order (the durable record, not just this session)."""
-        out = []
-        for _, payload in sorted(self.store.records(PROGRESS).items()):
-            out.append(RunRecord(**payload))
-        return out
+        """Every recorded run of an export not withdrawn, in export order (the durable record, not just this session)."""
+        records = [RunRecord(**r) for r in self.store.records(PROGRESS).values()]
+        return sorted((r for r in records if r.export_id not in self.withdrawn), key=lambda r: r.export_id)
 
 
-def _mart_checks() -> dict:
-    """The mart rules as aggregate columns over the whole mart."""
-    return {
-        "not_empty": F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)),
-        "order_id_not_null": F.count_if(F.col("order_id").isNull()),
-        "customer_id_not_null": F.count_if(F.col("customer_id").isNull()),
-        "num_items_non_negative": F.count_if(F.col("num_items") < 0),
-        "order_revenue_non_negative": F.count_if(F.col("order_revenue") < 0),
-    }
+def _unknown_customers(orders: int) -> str:
+    return f"fact_order: unknown_customer ({orders})"
 
 
-def _ok_attr(feed: str) -> str:
-    return {CUSTOMERS: "customers_ok", ORDERS: "orders_ok", ITEMS: "items_ok"}[feed]
+def failures(records: list[RunRecord]) -> list[str]:
+    """One line for each run that failed or left a broken mart: export, file or table, rule and rows."""
+    return [f"export {r.export_id}: {r.first_failure}" for r in records if r.first_failure]
 
 
 RUN_REPORT_SCHEMA = (

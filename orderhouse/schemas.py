@@ -87,6 +87,8 @@ RULES = (
     "bad_timestamp",
     "too_long",
 )
+# These fail a file as well, but the violation and quarantine reports leave them out.
+LOAD_RULES = (*RULES, "null_key", "undecodable")
 
 MONEY = T.DecimalType(10, 2)
 TOTAL = T.DecimalType(12, 2)

@@ -14,6 +14,7 @@ holds, and columns can come in any order.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,13 @@ class Landing:
 
     def only_exports(self, export_ids: list[int]) -> Landing:
         """The same landing restricted to some exports (used by per-run jobs)."""
-        keep = F.col("export_id").isin(export_ids)
+        return self._where(F.col("export_id").isin(export_ids))
+
+    def without_exports(self, export_ids: Iterable[int]) -> Landing:
+        """The same landing without some exports."""
+        return self._where(~F.col("export_id").isin(list(export_ids))) if export_ids else self
+
+    def _where(self, keep: Column) -> Landing:
         return Landing(
             self.manifest.where(keep),
             self.customers.where(keep),
@@ -98,6 +105,8 @@ def feed_files(manifest: DataFrame, feed: str) -> DataFrame:
         f"{names} AS header_names",
         *[f"array_contains({names}, '{c}') AS has_{c}" for c in cols],
         f"({missing}) AS missing_count",
+        # Only landings read from text files can hold bytes that are not text.
+        "undecodable_lines" if "undecodable_lines" in manifest.columns else "0L AS undecodable_lines",
     )
 
 
@@ -111,7 +120,7 @@ def bound_rows(landing: Landing, feed: str) -> DataFrame:
     statistics; rows whose export has no manifest entry for this feed are
     not part of any landed file and are left out.
     """
-    files = feed_files(landing.manifest, feed).drop("feed", "file_path", "header_names")
+    files = feed_files(landing.manifest, feed).drop("feed", "file_path", "header_names", "undecodable_lines")
     cols = REQUIRED_COLUMNS[feed]
     rows = landing.feed(feed).select("export_id", *cols)
     return rows.join(files, "export_id", "inner").selectExpr(

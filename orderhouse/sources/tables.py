@@ -3,15 +3,19 @@
 Parquet has no ``MERGE`` and overwriting a path that a plan reads
 destroys it, so every write goes to a new version folder under the
 table's folder, ``v<NNNNNN>-full`` (the whole table) or ``v<NNNNNN>-delta``
-(only the keys one upsert inserted or changed). Spark's committer writes
+(only keys that were inserted, changed or removed). Spark's committer writes
 ``_SUCCESS`` when the job commits; a version without it is ignored, so a
 reader sees either the previous or the new complete version, never a
 half-written one, and a failed step leaves the table as it was.
 
+A ``Transaction`` does the same for several tables. Its versions carry its
+name and count only once one marker file, written last, says so.
+
 A table's rows are its newest full version plus the later deltas,
-merged by key (the newest row of each key wins). ``compact`` folds the
-deltas back into one full version; it is a command of its own that no
-load runs, so a load writes only what it changes.
+merged by key (the newest row of each key wins, and a row marked as
+deleted removes its key). ``compact`` folds the deltas back into one full
+version; it is a command of its own that no load runs, so a load writes
+only what it changes.
 
 File-system calls go through Hadoop's ``FileSystem`` so the store works
 on any shared file system the cluster can reach (HDFS, object stores,
@@ -23,14 +27,19 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderhouse.schemas import TableSpec
 
-VERSION = re.compile(r"^v(\d{6,})-(full|delta)$")
+VERSION = re.compile(r"^v(\d{6,})-(full|delta)(?:-([0-9a-f]+))?$")
+#: Marks the removed keys of a delta.
+DELETED = "_deleted"
+COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
@@ -95,13 +104,14 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[Version]:
-        """Complete versions of a table, oldest first."""
+    def versions(self, name: str, within: str | None = None) -> list[Version]:
+        """Complete versions of a table, oldest first, with those of the transaction ``within``."""
+        committed = {within, *self._children(f"{self.root}/{COMMITS}")}
         out = []
         for child in self._children(self.table_path(name)):
             m = VERSION.match(child)
             path = f"{self.table_path(name)}/{child}"
-            if m and self._exists(f"{path}/_SUCCESS"):
+            if m and (m.group(3) is None or m.group(3) in committed) and self._exists(f"{path}/_SUCCESS"):
                 out.append(Version(int(m.group(1)), m.group(2), path))
         return sorted(out, key=lambda v: v.number)
 
@@ -116,36 +126,59 @@ class TableStore:
                 numbers.append(int(m.group(1)))
         return f"{self.table_path(name)}/v{max(numbers, default=0) + 1:06d}-{kind}"
 
-    def read(self, spec: TableSpec, upto: int | None = None) -> DataFrame:
+    def _scan(self, spec: TableSpec, versions: list[Version]) -> DataFrame:
+        """All rows of some versions, with their version's number and whether they remove their key."""
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d+)-[^/]*/[^/]*$", 1).cast("long")
+        schema = T.StructType([*spec.schema.fields, T.StructField(DELETED, T.BooleanType())])
+        return self.spark.read.schema(schema).parquet(*[v.path for v in versions]).withColumn("_version", number)
+
+    def _newest(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The newest row of each key, removed keys included."""
+        values = [c for c in spec.columns if c not in spec.key] + [DELETED]
+        newest = rows.groupBy(*spec.key).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_r"))
+        return newest.select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+    def read(self, spec: TableSpec, upto: int | None = None, within: str | None = None) -> DataFrame:
         """Current rows, or those as of version ``upto``: newest full version plus later deltas, newest row per key."""
-        live = self._live(spec.name, upto)
-        if not live:
-            raise FileNotFoundError(f"table {spec.name} does not exist under {self.root}")
-        reader = self.spark.read.schema(spec.schema)
-        base = reader.parquet(live[0].path)
-        if len(live) == 1:
+        live = self._live(spec, upto, within)
+        base = self.spark.read.schema(spec.schema).parquet(live[0].path)
+        if len(live) == 1 and live[0].kind == "full":
             return base
+        if live[0].kind == "delta":
+            return self._newest(spec, self._scan(spec, live)).where(f"{DELETED} IS NOT TRUE").select(*spec.columns)
         # One scan of all deltas; only their keys meet the stored rows, which stay where they are.
-        number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d+)-delta/", 1).cast("long")
-        values = [c for c in spec.columns if c not in spec.key]
-        newest = F.max_by(F.struct(*values), F.col("_version")).alias("_r")
-        deltas = reader.parquet(*[v.path for v in live[1:]]).withColumn("_version", number).groupBy(*spec.key).agg(newest)
-        changed = deltas.select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in values]).select(*spec.columns)
-        return base.join(deltas.select(*spec.key), spec.key, "left_anti").select(*spec.columns).unionByName(changed)
-
-    def _live(self, name: str, upto: int | None = None) -> list[Version]:
-        versions = [v for v in self.versions(name) if upto is None or v.number <= upto]
+        changed = self._newest(spec, self._scan(spec, live[1:]))
+        return without(base, changed, spec.key).select(*spec.columns).unionByName(changed.where(f"{DELETED} IS NOT TRUE").select(*spec.columns))
+
+    def matching(self, spec: TableSpec, keys: DataFrame, few: bool = False, within: str | None = None) -> DataFrame:
+        """Current rows with one of the given keys.
+
+        The versions are scanned where they lie and cut to the keys first, so
+        only rows with these keys are exchanged. ``few`` says that the keys are
+        known to fit in every task's memory.
+        """
+        live = self._live(spec, None, within)
+        found = among(self._scan(spec, live), F.broadcast(keys) if few else keys, spec.key)
+        if len(live) > 1:
+            found = self._newest(spec, found)
+        return found.where(f"{DELETED} IS NOT TRUE").select(*spec.columns)
+
+    def _live(self, spec: TableSpec, upto: int | None = None, within: str | None = None) -> list[Version]:
+        versions = [v for v in self.versions(spec.name, within) if upto is None or v.number <= upto]
+        if not versions:
+            raise FileNotFoundError(f"table {spec.name} does not exist under {self.root}")
         fulls = [i for i, v in enumerate(versions) if v.kind == "full"]
-        if not fulls:
-            return versions
-        return versions[fulls[-1]:]
+        return versions[fulls[-1] if fulls else 0 :]
 
     def write(self, spec: TableSpec, df: DataFrame, kind: str = "full") -> str:
         """Publish ``df`` as the table's next version; returns its folder."""
         path = self._next_path(spec.name, kind)
-        df.select(*spec.columns).write.mode("errorifexists").parquet(path)
+        _columns_of(spec, df).write.mode("errorifexists").parquet(path)
         return path
 
+    def transaction(self) -> Transaction:
+        return Transaction(self)
+
     def write_aside(self, name: str, rows: DataFrame) -> str:
         """Store rows that belong to no table, each time in a new folder; returns it."""
         path = self._next_path(name, "full")
@@ -161,7 +194,7 @@ class TableStore:
 
     def compact(self, spec: TableSpec) -> None:
         """Fold deltas into one full version when the table has any."""
-        if len(self._live(spec.name)) > 1:
+        if len(self._live(spec)) > 1:
             self.write(spec, self.read(spec), "full")
 
     # ------------------------------------------------------------ progress log
@@ -177,3 +210,67 @@ class TableStore:
                 if text:
                     out[child[: -len(".json")]] = json.loads(text)
         return out
+
+
+def _columns_of(spec: TableSpec, df: DataFrame) -> DataFrame:
+    return df.select(*spec.columns, *[c for c in (DELETED,) if c in df.columns])
+
+
+def _on_keys(rows: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A semi or anti join in which a NULL key equals a NULL key, as in an upsert."""
+    named = keys.select(*[F.col(k).alias(f"_key_{k}") for k in key])
+    return rows.join(named, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key], how)
+
+
+def among(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key is in ``keys``."""
+    return _on_keys(rows, keys, key, "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key is not in ``keys``."""
+    return _on_keys(rows, keys, key, "left_anti")
+
+
+class Transaction:
+    """Writes to one or more tables that take effect together, or not at all.
+
+    Its own reads see its writes. Used as a context, it commits at the end and
+    discards everything when an error stops it.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.name = uuid.uuid4().hex[:12]
+        self.paths: list[str] = []
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.store.read(spec, within=self.name)
+
+    def matching(self, spec: TableSpec, keys: DataFrame, few: bool = False) -> DataFrame:
+        return self.store.matching(spec, keys, few, within=self.name)
+
+    def write(self, spec: TableSpec, df: DataFrame, kind: str = "delta") -> None:
+        path = f"{self.store._next_path(spec.name, kind)}-{self.name}"
+        self.paths.append(path)
+        _columns_of(spec, df).write.mode("errorifexists").parquet(path)
+
+    def commit(self) -> None:
+        """Let all writes take effect at once."""
+        if self.paths:
+            self.store.write_text(f"{self.store.root}/{COMMITS}/{self.name}", "")
+
+    def discard(self) -> None:
+        """Remove the folders that this transaction wrote."""
+        for path in self.paths:
+            self.store._fs.delete(self.store._Path(path), True)
+        self.paths.clear()
+
+    def __enter__(self) -> Transaction:
+        return self
+
+    def __exit__(self, error: type | None, *_) -> None:
+        if error is None:
+            self.commit()
+        else:
+            self.discard()

@@ -129,14 +129,15 @@ file_missing AS (
 ),
 rule_counts AS (
   SELECT export_id, 'customers_data.csv' AS feed, count_if(duplicate_key) AS duplicate_key, count_if(bad_integer) AS bad_integer,
-         0 AS bad_number, count_if(out_of_range) AS out_of_range, 0 AS bad_timestamp, count_if(too_long) AS too_long
+         0 AS bad_number, count_if(out_of_range) AS out_of_range, 0 AS bad_timestamp, count_if(too_long) AS too_long,
+         count_if(has_key AND customer_id IS NULL) AS null_key
   FROM c_rows GROUP BY export_id
   UNION ALL
-  SELECT export_id, 'orders_data.csv', count_if(duplicate_key), 0, 0, 0, count_if(bad_timestamp), count_if(too_long)
+  SELECT export_id, 'orders_data.csv', count_if(duplicate_key), 0, 0, 0, count_if(bad_timestamp), count_if(too_long), 0
   FROM o_rows GROUP BY export_id
   UNION ALL
   SELECT export_id, 'order_items_data.csv', count_if(duplicate_key), count_if(bad_integer), count_if(bad_number),
-         count_if(out_of_range), count_if(bad_timestamp), count_if(too_long)
+         count_if(out_of_range), count_if(bad_timestamp), count_if(too_long), count_if(has_key AND order_id IS NULL)
   FROM i_rows GROUP BY export_id
 ),
 verdicts AS (
@@ -145,7 +146,7 @@ verdicts AS (
          coalesce(r.bad_number, 0) AS bad_number, coalesce(r.out_of_range, 0) AS out_of_range,
          coalesce(r.bad_timestamp, 0) AS bad_timestamp, coalesce(r.too_long, 0) AS too_long,
          (m.missing_column = 0 AND coalesce(r.duplicate_key, 0) + coalesce(r.bad_integer, 0) + coalesce(r.bad_number, 0)
-          + coalesce(r.out_of_range, 0) + coalesce(r.bad_timestamp, 0) + coalesce(r.too_long, 0) = 0) AS passes
+          + coalesce(r.out_of_range, 0) + coalesce(r.bad_timestamp, 0) + coalesce(r.too_long, 0) + coalesce(r.null_key, 0) = 0) AS passes
   FROM file_missing m LEFT JOIN rule_counts r ON r.export_id = m.export_id AND r.feed = m.feed
 ),
 status AS (

@@ -37,7 +37,7 @@ def test_an_export_completed_late_takes_its_place(spark, tmp_path, in_order):
 
 def test_finished_exports_are_not_staged_again(spark, tmp_path, in_order):
     WarehouseRunner(spark, str(tmp_path), make_landing(spark, [BATCH1])).run_all()
-    second = WarehouseRunner(spark, str(tmp_path), make_landing(spark, [BATCH1, BATCH2]), incremental=True)
+    second = WarehouseRunner(spark, str(tmp_path), make_landing(spark, [BATCH1, BATCH2]))
     second.run_all()
     assert [e.export_id for e in second.staging.exports] == [2]
     assert second.log[-1].final_orders_rows == len(in_order["final_orders"])

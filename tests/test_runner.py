@@ -42,14 +42,6 @@ def test_run_log_equals_closed_form_report(spark, full_run, expected):
     assert same(run_report_frame(spark, full_run.run_log()), H.run_report(expected))
 
 
-def test_incremental_run_equals_replay(spark, landing, expected, tmp_path):
-    runner = WarehouseRunner(spark, str(tmp_path), landing, staging=expected.staging, incremental=True)
-    runner.run_all()
-    tables = expected.tables()
-    for spec in TABLES:
-        assert same(runner.table(spec), tables[spec.name]), spec.name
-
-
 @pytest.mark.parametrize("step", ["staging", "dim_customer", "fact_order_item", "validate"])
 def test_restart_after_stop_equals_replay(spark, landing, expected, tmp_path, step):
     ids = [e.export_id for e in expected.staging.exports if e.staging_ok]
