@@ -25,6 +25,8 @@ from orderhouse.operators import warehouse as W
 from orderhouse.plans import history as H
 from orderhouse.plans import reports as R
 from orderhouse.plans.replay import Replay, replay
+from orderhouse.plans.upkeep import merge_person_accounts as _merge_person_accounts
+from orderhouse.plans.upkeep import purge
 from orderhouse.schemas import CUSTOMERS, FINAL_ORDERS, ITEMS, ORDERS
 from orderhouse.sources.feeds import Landing, feed_set_check as _feed_set_check
 from orderhouse.sources.feeds import header_alignment as _header_alignment
@@ -476,6 +478,30 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return runner.table(FINAL_ORDERS)
 
 
+def withdraw_exports(spark: SparkSession, folder: str, export_ids: tuple[int, ...] = (3, 7)) -> DataFrame:
+    """Load every export, then take some out again as if they had never landed; return the mart."""
+    runner = _runner(spark, folder, "withdrawal")
+    runner.run_all()
+    runner.withdraw(list(export_ids))
+    return runner.table(FINAL_ORDERS)
+
+
+def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every export, then delete expired orders and long inactive customers; return the mart."""
+    runner = _runner(spark, folder, "purge")
+    runner.run_all()
+    purge(runner.store)
+    return runner.table(FINAL_ORDERS)
+
+
+def merge_person_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every export, then merge each person's accounts into one; return the mart."""
+    runner = _runner(spark, folder, "merged-accounts")
+    runner.run_all()
+    _merge_person_accounts(runner.store)
+    return runner.table(FINAL_ORDERS)
+
+
 def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and warehouse table: keys each non-empty upsert inserted, changed or left as they were."""
     from orderhouse.plans.runner import change_counts_frame

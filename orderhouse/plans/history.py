@@ -24,6 +24,7 @@ from orderhouse.schemas import (
     FEEDS,
     FINAL_ORDERS,
     ITEMS,
+    LOAD_RULES,
     MAX_CHARS,
     ORDER_TIMESTAMPS,
     ORDERS,

@@ -331,8 +331,10 @@ class WarehouseRunner:
         facts = by_order.unionByName(by_customer).dropDuplicates(["order_id"])
         customers = upserted.unionByName(orders.select("customer_id")).distinct()
         rows = W.mart_rows(facts, self.store.matching(DIM_CUSTOMER, customers, few))
-        # A customer can have any number of orders, so these are counted first.
-        count = facts.count()
+        # A customer can have any number of orders, so these are counted unless the whole mart is small.
+        stored = [r.final_orders_rows for r in self.run_log() if r.outcome == "applied"]
+        most = max(stored, default=0) + self.staging.file_rows.get((since[0], ORDERS), 0)
+        count = most if most <= FEW_KEYS else facts.count()
         return self._upsert(FINAL_ORDERS, rows, count, count <= FEW_KEYS)
 
     def _staged(self, feed: str, k: int, staging: Staging | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from landing_rows import BATCH1, as_text, make_landing
 from orderhouse.operators import quality as Q
-from orderhouse.operators.staging import build_staging, staging_violations
+from orderhouse.operators.staging import broken_rules, build_staging, staging_violations
 from orderhouse.plans.replay import replay
 from orderhouse.schemas import CUSTOMERS, ITEMS, ORDERS
 
@@ -46,6 +46,12 @@ def test_rule_breaks_fail_the_run(spark, batch, rule):
     assert not st.exports[0].staging_ok
 
 
+@pytest.mark.parametrize("feed", [CUSTOMERS, ITEMS])
+def test_one_row_without_its_key_fails_the_file(spark, feed):
+    _, st = rules_of(spark, changed(feed, 0, 0, None))
+    assert not st.exports[0].staging_ok and broken_rules(st, 1) == f"{feed}: null_key (1)"
+
+
 def test_repeated_line_fails(spark):
     batch = copy.deepcopy(BATCH1)
     batch[ITEMS].append(batch[ITEMS][0])

@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderhouse import __main__ as command
 from orderhouse import schemas as S
@@ -35,6 +36,16 @@ def test_an_export_completed_late_takes_its_place(spark, tmp_path, in_order):
     assert tables(late) == in_order
 
 
+def test_staging_tables_hold_the_newest_run_after_a_correction(spark, tmp_path):
+    wrong = {**BATCH1, S.ORDERS: [(*BATCH1[S.ORDERS][0][:1], "c9", *BATCH1[S.ORDERS][0][2:])]}
+    assert WarehouseRunner(spark, str(tmp_path), make_landing(spark, [wrong])).run_all()[0].first_failure == "fact_order: unknown_customer (1)"
+    landing = make_landing(spark, [BATCH1])
+    landing.manifest = landing.manifest.withColumn("landed_at", F.expr("landed_at + INTERVAL 1 DAY"))
+    corrected = WarehouseRunner(spark, str(tmp_path), landing)
+    corrected.run_all()
+    assert as_text(corrected.table(S.STG_ORDERS).select("order_id", "customer_id")) == {"o1|c1", "o2|c1", "o3|c2"}
+
+
 def test_finished_exports_are_not_staged_again(spark, tmp_path, in_order):
     WarehouseRunner(spark, str(tmp_path), make_landing(spark, [BATCH1])).run_all()
     second = WarehouseRunner(spark, str(tmp_path), make_landing(spark, [BATCH1, BATCH2]))
@@ -54,6 +65,13 @@ def test_a_staging_failure_names_file_and_rule(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine/*").count() == 2
 
 
+def test_the_command_names_what_failed(spark, tmp_path, monkeypatch):
+    bad = {**BATCH1, S.CUSTOMERS: [(None, *BATCH1[S.CUSTOMERS][0][1:])]}
+    monkeypatch.setattr(command, "read_landing", lambda *_: make_landing(spark, [bad]))
+    with pytest.raises(SystemExit, match=r"export 1: customers_data.csv: null_key \(1\)"):
+        command.main(["refresh", "unused", str(tmp_path)])
+
+
 def write_csv(root, date, batch, headers=HEADERS):
     (root / date).mkdir(parents=True)
     for feed, rows in batch.items():
