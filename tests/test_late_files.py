@@ -92,3 +92,19 @@ def test_the_command_fails_on_a_broken_mart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command, "read_landing", lambda *_: make_landing(spark, [{**BATCH1, S.ITEMS: [(*BATCH1[S.ITEMS][0][:5], "-9.00", "1.00")]}]))
     with pytest.raises(SystemExit, match="order_revenue"):
         command.main(["refresh", "unused", str(tmp_path)])
+
+
+def test_careless_files_keep_fields_in_place_and_fail_alone(spark, tmp_path):
+    write_csv(tmp_path, "2024-01-31", BATCH1)
+    write_csv(tmp_path, "2024-02-29", BATCH2)
+    header = HEADERS[S.CUSTOMERS]
+    lines = [header, "c1,u1,01310,,SP", "c2,u1,,", 'c3,"u,3"', "c4,u4,1,City,RJ,more,fields", "c5,u5,1,City,", "", ""]
+    (tmp_path / "2024-01-31" / S.CUSTOMERS).write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "2024-02-29" / S.ITEMS).write_bytes(HEADERS[S.ITEMS].encode() + b"\no1,3,p\xff,s1,2024-03-02,9.00,1.00\n")
+    landing = read_csv_landing(spark, str(tmp_path))
+    assert as_text(landing.customers.where("export_id = 20240131").drop("export_id")) == {
+        "c1|u1|01310||SP", "c2|u1|NULL|NULL|NULL", "c3|u,3|NULL|NULL|NULL", "c4|u4|1|City|RJ", "c5|u5|1|City|",
+    }
+    runner = WarehouseRunner(spark, str(tmp_path / "out"), landing)
+    assert [r.outcome for r in runner.run_all()] == ["applied", "staging_failed"]
+    assert runner.log[1].first_failure == f"{S.ITEMS}: undecodable (1)"
