@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from .storage import in_small_batches
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, chunk int"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -52,6 +54,22 @@ def byte_bpe(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_bpe(path: str):
+    """The same vocabulary in a tokenizer that is slower but takes any text."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The text's token ids; a million blanks in a row are too many for the fast tokenizer's pattern."""
+    try:
+        return byte_bpe(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_bpe(path).encode(text, add_special_tokens=False).ids
+
+
 def cut(n_tokens: int, limit: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces; all but the first are of full length."""
     first = (n_tokens - 1) % limit + 1
@@ -108,11 +126,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
     chunks = max(1, round(docs.count() / chunk_docs))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = byte_bpe(path)
         for batch in batches:
             rows = []
             for doc_id, text, chunk in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*bpe.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text or "", path), end_id], "<u4")
                 rows += [(doc_id, k, s, n, crc32(ids[s : s + n].tobytes()), chunk) for k, (s, n) in enumerate(cut(len(ids), capacity.tokens))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32()))], PIECE_NAMES
@@ -125,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
         return chunk.drop_columns(["chunk"]).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
     rows = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
-    return rows.mapInArrow(tokenize, PIECES).groupBy("chunk").applyInArrow(pack, PACKED)
+    return in_small_batches(rows).mapInArrow(tokenize, PIECES).groupBy("chunk").applyInArrow(pack, PACKED)
 
 
 PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("chunk", pa.int32())])

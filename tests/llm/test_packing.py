@@ -5,7 +5,7 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
-from orderhouse.llm.packing import Capacity, best_fit, pack_documents
+from orderhouse.llm.packing import Capacity, best_fit, pack_documents, token_ids
 
 
 def expected_ids(text):
@@ -13,6 +13,13 @@ def expected_ids(text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_any_stretch_of_white_space_is_taken():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for blank in " \n":
+        text = "a" + blank * 2_000_000 + "b"
+        assert [*token_ids(text, path), 0] == expected_ids(text)
+
+
 def test_every_token_is_packed_once(odd_docs):
     rows = pack_documents(odd_docs).collect()
     pieces = defaultdict(list)
