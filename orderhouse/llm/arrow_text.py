@@ -71,6 +71,42 @@ class Spans:
         return mixed((self._sums[ends] - self._sums[starts]) * self._back[starts] + (ends - starts).astype(np.uint64))
 
 
+#: The two largest primes below 2**32; a product of two remainders fits in 64 bits.
+PRIMES = (4294967291, 4294967279)
+
+
+@lru_cache(maxsize=4)
+def _remainders(base: int, prime: int, length: int) -> np.ndarray:
+    """base**0, base**1, ... modulo a prime."""
+    out = np.ones(length, np.uint32)
+    filled = 1
+    while filled < length:
+        more = out[: min(filled, length - filled)].astype(np.uint64)
+        out[filled : 2 * filled] = more * np.uint64(pow(base, filled, prime)) % np.uint64(prime)
+        filled *= 2
+    return out
+
+
+class PatternSafeSpans:
+    """Like ``Spans``, but modulo primes, so that regular patterns such as repeated halves don't share a hash."""
+
+    def __init__(self, data: np.ndarray):
+        size = 1 << max(16, int(len(data)).bit_length())
+        self._parts = []
+        for prime in PRIMES:
+            base = _ODD % prime
+            terms = (_BYTE_VALUES % np.uint64(prime))[data]
+            terms *= _remainders(base, prime, size)[: len(data)]
+            terms %= np.uint64(prime)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(terms, out=sums[1:])
+            self._parts.append((np.uint64(prime), sums, _remainders(pow(base, -1, prime), prime, size)))
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        high, low = ((sums[ends] - sums[starts]) % prime * back[starts] % prime for prime, sums, back in self._parts)
+        return mixed((high << np.uint64(32) | low) + (ends - starts).astype(np.uint64))
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and how many words come before each document (one entry more than documents)."""
     solid = ~SPACE[data]

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from .arrow_text import LOWER, SPACE, sums, text_slices, texts
+from .storage import in_small_batches
 
 SIZES = (1, 2, 3, 4)
 BUCKETS = 1 << 16
@@ -157,7 +158,7 @@ def drop_unidentified(docs: DataFrame, labelled: DataFrame, per_language: int =
         for part in text_slices(batches):
             yield part.filter(pa.array(~_judged(part, model)[2]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) -> DataFrame:

@@ -27,7 +27,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from .arrow_text import Spans, text_slices, texts
+from .arrow_text import PatternSafeSpans, text_slices, texts
+from .storage import in_small_batches
 
 #: Every residue modulo 31 is a difference of two of these.
 COVER, PERIOD = np.array([1, 5, 11, 24, 25, 27]), 31
@@ -79,7 +80,7 @@ class Block:
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(np.frombuffer(row["lengths"], np.int64))])
         self.data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
-        self.spans = Spans(self.data)
+        self.spans = PatternSafeSpans(self.data)
         self.others = row["others"]
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,9 @@ class Block:
         return at, keys >> np.uint64(32 - self.bits) << np.uint64(32 - self.bits)
 
     def text_keys(self) -> np.ndarray:
-        return self.spans.hashes(self.offsets[:-1], self.offsets[1:])
+        """Whole texts are known by their SHA-256."""
+        digests = b"".join(sha256(self.data[a:b]).digest()[:8] for a, b in zip(self.offsets[:-1], self.offsets[1:]))
+        return np.frombuffer(digests, np.uint64)
 
     def suffixes(self, ties: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Positions and keys of suffixes that may have an equal, given the tied samples and the texts that are copies."""
@@ -186,7 +189,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
         raise ValueError(f"length must be at least {2 * PERIOD}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
-    bits = min(20, max(3, (size * len(COVER) // PERIOD // bucket_keys).bit_length()))
+    bits = min(32, max(3, (size * len(COVER) // PERIOD // bucket_keys).bit_length()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -238,7 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
         return sorted_buckets.groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "n", "tied")).alias(name))
 
     # One exchange of the texts serves all three steps, and takes the rows' other columns along.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *([others.alias("others")] if with_text else []))
+    rows = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *([others.alias("others")] if with_text else []))
     blocks = rows.mapInArrow(gather, BLOCK).repartition("block")
     ranked = blocks.join(answers(blocks.mapInArrow(deal_samples, DEALT), "answers"), "block", "left")
     sorted_suffixes = answers(ranked.mapInArrow(deal_suffixes, DEALT), "more")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .arrow_text import mixed, shingles, text_slices
 from .components import components
 from .membership import with_hits
-from .storage import saved
+from .storage import in_small_batches, saved
 
 VALUES, BAND, STEP = 128, 4, 16
 TILE_NODES, TILE_SHINGLES = 1024, 1 << 21
@@ -112,7 +112,7 @@ def _signed(docs: DataFrame) -> DataFrame:
             rows = [s.tobytes() for s in signatures(keys, bounds)]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(node), pa.array(np.diff(bounds)), pa.array(rows, pa.binary())], ["doc_id", "node", "n", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, node long, n long, signature binary")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(sign, "doc_id long, node long, n long, signature binary")
 
 
 def _likely(nodes: DataFrame, threshold: float, tolerance: float) -> DataFrame:

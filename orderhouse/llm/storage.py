@@ -18,3 +18,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(texts: DataFrame, size: str = "4m") -> DataFrame:
+    """The same rows; from now on the session sends rows to Python in batches of ``size`` bytes, whatever their number."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+    return texts

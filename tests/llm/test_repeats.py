@@ -50,6 +50,19 @@ def test_same_as_looking_up_every_string(spark, seed):
     assert len(whole) > 0.9 * len(rows)  # in the others a character was cut in two
 
 
+def test_texts_of_opposite_patterns_are_kept(spark):
+    """Every hundredth letter follows a pattern whose sums modulo powers of two are those of its opposite."""
+    rng = random.Random(5)
+    letters = [rng.choice("cdefgh") for _ in range(25_600)]
+    texts = []
+    for marks in ("ab", "ba"):
+        for i in range(256):
+            letters[100 * i] = marks[i.bit_count() % 2]
+        texts.append("".join(letters))
+    rows = remove_repeats(as_docs(spark, [*texts, texts[0]])).orderBy("doc_id").collect()
+    assert [r.n_removed for r in rows] == [0, 0, 25_600]
+
+
 def test_odd_rows(odd_docs, no_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     expected = by_hand({r.doc_id: r.text for r in docs.collect()})
