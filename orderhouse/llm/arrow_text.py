@@ -21,7 +21,7 @@ _ODD = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = (2 << 20) - 1) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = (1 << 20) - 1) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each hold ``most`` bytes at most, or one text."""
     for batch in batches:
         offsets = texts(batch[column])[1]
@@ -30,6 +30,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    # The worker stays for later tasks, so it gives back what the batches took.
+    pa.default_memory_pool().release_unused()
 
 
 def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
