@@ -1,6 +1,10 @@
 """Physical plans stay on the JVM, push work to the scan and never build cross products."""
 
+from pyspark.sql import functions as F
+
 from orderhouse import jobs
+from orderhouse.schemas import DIM_CUSTOMER
+from orderhouse.sources.tables import TableStore
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -24,3 +28,14 @@ def test_no_single_partition_exchange(spark, small):
 def test_feed_scan_prunes_columns(spark, small):
     plan = plan_of(jobs.zip_prefix_parse(spark, small))
     assert "ReadSchema: struct<customer_zip_code_prefix:string>" in plan
+
+
+def test_a_small_upsert_leaves_the_stored_rows_in_place(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in DIM_CUSTOMER.schema.fields}
+    store.write(DIM_CUSTOMER, spark.range(1000).withColumns({**empty, "customer_id": F.col("id").cast("string")}))
+    few = spark.createDataFrame([("7",), ("x",)], "customer_id string")
+    found = store.matching(DIM_CUSTOMER, few, few=True)
+    assert [r.customer_id for r in found.collect()] == ["7"]
+    plan = plan_of(found)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "InMemory" not in plan.replace("InMemoryFileIndex", "")
