@@ -141,11 +141,6 @@ def parse_zip_prefix(name: str) -> Column:
     return F.expr(parse_zip_prefix_sql(col_sql(name)))
 
 
-def blank_to_null(c: Column) -> Column:
-    """``""`` becomes NULL; any other text is kept."""
-    return F.nullif(c, F.lit(""))
-
-
 def lenient_price(name: str) -> Column:
     """The price staging reads; one that it rejects, or none, becomes 0.00."""
     return F.coalesce(parse_money(name), F.lit(0).cast("decimal(10,2)"))
@@ -166,11 +161,6 @@ def fill_zero(c: Column, data_type: str) -> Column:
     return F.coalesce(c, F.lit(0)).cast(data_type)
 
 
-def nan_to_null(c: Column) -> Column:
-    """Floating NaN becomes SQL NULL; other values pass."""
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
 def code_points(c: Column) -> Column:
     """Length in Unicode code points (decomposed accents count separately)."""
     return F.length(c)

@@ -1,48 +1,14 @@
-"""Table constraints a relational store would enforce, as Spark operators.
+"""What deleting or re-keying a row does to the rows that refer to it.
 
-Parquet enforces no key, width or reference, so each rule is a
-DataFrame operator that returns its violations (or the child rows after
-a referential action). All of them are keyed joins or aggregations:
-a hot key costs one partial-aggregation row, never a task of its own.
+Each function returns a table's rows after the action, as a relational
+store would leave them. ``orderhouse.plans.upkeep`` applies such changes to
+the stored warehouse.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def primary_key_violations(df: DataFrame, key: list[str]) -> DataFrame:
-    """Key values held by more than one row, or with a NULL part, with their row count."""
-    null_part = F.lit(False)
-    for k in key:
-        null_part = null_part | F.col(k).isNull()
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where((F.col("rows") > 1) | null_part)
-
-
-def foreign_key_violations(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-null reference has no parent row (NULL references are allowed)."""
-    parent_key = parent_key or key
-    parents = parent.select(F.col(parent_key).alias(key)).distinct()
-    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
-
-
-def bounds_violations(df: DataFrame, schema: T.StructType, max_chars: dict[str, int]) -> DataFrame:
-    """One row with, per bounded column, rows too long or not representable in the column's type."""
-    aggs = []
-    for f in schema.fields:
-        if f.name not in df.columns:
-            continue
-        c = F.col(f.name)
-        if f.name in max_chars and isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(F.length(c) > max_chars[f.name]).alias(f"{f.name}_too_long"))
-        elif not isinstance(f.dataType, T.StringType):
-            aggs.append(
-                F.count_if(c.isNotNull() & c.try_cast(f.dataType).isNull()).alias(f"{f.name}_out_of_range")
-            )
-    return df.agg(*aggs) if aggs else df.limit(0)
 
 
 def set_null_on_delete(child: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
@@ -78,8 +44,3 @@ def delete_keys(parent: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
 def rekey(parent: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """The parent table with its own keys changed by ``mapping``."""
     return propagate_key_update(parent, mapping, key)
-
-
-def sample_violations(violations: DataFrame, limit: int = 20) -> list:
-    """A bounded sample of violating rows for an error message."""
-    return violations.limit(limit).collect()
