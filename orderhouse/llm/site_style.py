@@ -1,7 +1,7 @@
 """Extract the main text of web pages with a style tree of each site.
 
 The pages of a host are merged into one tree, whose nodes are elements named
-by their path of tags and classes. Two entropies tell how important a node is:
+by a hash of their path of tags and classes. Two entropies tell how important a node is:
 
 * Presentation: a node whose children are laid out in many ways carries
   content; one that looks the same on every page is part of the template.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
+from itertools import islice
 from math import log
 
 import pyarrow as pa
@@ -41,7 +42,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption".split())
 BLOCKS = TEXT_BLOCKS | set("html body address article aside div dl fieldset figure footer form header hr main nav ol section table tbody thead tr ul details summary".split())
 ARTICLE = {"article", "main"}
-MOST_PATH = 500
+#: A text counts for its element and the nearest elements around it, up to this many in all.
+REACH = 64
 #: Elements, and parts of class, id or role names, that are never the main text.
 BOILERPLATE_TAGS = set("head nav footer aside form button select dialog menu header".split())
 BOILERPLATE_NAMES = set(
@@ -54,11 +56,20 @@ BOILERPLATE_NAMES = set(
 @dataclass(slots=True)
 class Element:
     tag: str
-    path: str
+    node: bytes  # a hash of the tags and names from the page's root down to here
+    parent: Element | None
     dropped: bool
     article: bool  # within the page's marked article
     own: bool  # a text block that belongs to the article itself
     children: list[str]
+    unimportant: bool = False
+
+    def outward(self) -> Iterator[Element]:
+        """This element and those around it, without the page's root."""
+        e = self
+        while e.parent is not None:
+            yield e
+            e = e.parent
 
 
 def _open(parent: Element, tag: str, attributes: str) -> Element:
@@ -69,14 +80,12 @@ def _open(parent: Element, tag: str, attributes: str) -> Element:
     label = ".".join([tag, *sorted(parts)])
     parent.children.append(label)
     own = parent.own and tag not in ("div", "section", "span", "a") or tag in ARTICLE
-    # Elements nested deeper than any layout needs share a node.
-    path = f"{parent.path}/{label}" if len(parent.path) < MOST_PATH else parent.path
-    return Element(tag, path, parent.dropped or boilerplate, article, own, [])
+    return Element(tag, hash_of(f"{parent.node.hex()}/{label}"), parent, parent.dropped or boilerplate, article, own, [])
 
 
 def read_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     """The text blocks of a page that no label rules out, each with its element, and all such elements."""
-    root = Element("", "", False, False, False, [])
+    root = Element("", b"", None, False, False, False, [])
     stack, blocks, elements, text = [root], [], [], []
 
     def end_block() -> None:
@@ -126,21 +135,17 @@ def read_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     return blocks, elements
 
 
-def main_text(html: str | None, unimportant: set[str]) -> str:
+def main_text(html: str | None, unimportant: set[bytes]) -> str:
     """The page's blocks, one a line, without the site's unimportant branches."""
     blocks, elements = read_page(html or "")
     marked = any(e.article for e in elements)
-
-    def kept(e: Element) -> bool:
-        if marked and not e.article:
-            return False
-        return e.own or not unimportant or not any(e.path[: m.start()] in unimportant for m in re.finditer("/|$", e.path))
-
-    return "\n".join(text for e, text in blocks if kept(e))
+    for e in elements:  # an element comes after the one around it
+        e.unimportant = e.parent.unimportant or e.node in unimportant
+    return "\n".join(text for e, text in blocks if (e.article or not marked) and (e.own or not e.unimportant))
 
 
 def unimportant_branches(pages: DataFrame, limit: float = 0.3, layout_weight: float = 0.1, least_pages: int = 5) -> DataFrame:
-    """(host, paths) of the nodes of each host's style tree whose importance is below ``limit``.
+    """(host, nodes) of the nodes of each host's style tree whose importance is below ``limit``.
 
     ``pages`` has host and html. Nodes on fewer than ``least_pages`` pages are
     not judged. Only counts are shuffled, and a host's are spread over all
@@ -152,20 +157,20 @@ def unimportant_branches(pages: DataFrame, limit: float = 0.3, layout_weight: fl
             counts: Counter = Counter()
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 blocks, elements = read_page(html)
-                found = {(e.path, "layout", " ".join(e.children)) for e in elements if not e.own}
+                found = {(e.node, "layout", hash_of(" ".join(e.children))) for e in elements if not e.own}
                 for e, text in blocks:
-                    # A text counts for its element and all branches that hold it.
                     if not e.own:
-                        found |= {(e.path[: m.start()], "text", text) for m in re.finditer("/|$", e.path) if m.start()}
-                counts.update((host, path, kind, hash_of(value)) for path, kind, value in found)
+                        value = hash_of(text)
+                        found |= {(around.node, "text", value) for around in islice(e.outward(), REACH)}
+                counts.update((host, *key) for key in found)
             columns = [*zip(*((*key, n) for key, n in counts.items()))] or [()] * 5
-            types = (pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "kind", "value", "n"])
+            types = (pa.string(), pa.binary(), pa.string(), pa.binary(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "node", "kind", "value", "n"])
 
-    values = pages.where("host IS NOT NULL AND html IS NOT NULL").mapInArrow(count, "host string, path string, kind string, value binary, n long")
-    values = values.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"))
+    values = pages.where("host IS NOT NULL AND html IS NOT NULL").mapInArrow(count, "host string, node binary, kind string, value binary, n long")
+    values = values.groupBy("host", "node", "kind", "value").agg(F.sum("n").alias("n"))
     layout, text = F.col("kind") == "layout", F.col("kind") == "text"
-    nodes = values.groupBy("host", "path").agg(
+    nodes = values.groupBy("host", "node").agg(
         F.sum(F.when(layout, F.col("n"))).alias("pages"),
         F.sum(F.when(layout, F.col("n") * F.log("n"))).alias("layouts"),
         (F.sum(F.when(text, F.col("n") * F.log("n"))) / F.sum(F.when(text, F.col("n")))).alias("recurring"),
@@ -175,7 +180,7 @@ def unimportant_branches(pages: DataFrame, limit: float = 0.3, layout_weight: fl
     by_layout = (pages_log - F.col("layouts") / F.col("pages")) / pages_log
     by_text = F.greatest(F.lit(0.0), 1 - F.col("recurring") / pages_log)
     importance = layout_weight * by_layout + (1 - layout_weight) * by_text
-    return nodes.where((F.col("pages") >= least_pages) & (importance < limit)).groupBy("host").agg(F.collect_list("path").alias("paths"))
+    return nodes.where((F.col("pages") >= least_pages) & (importance < limit)).groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 
 def hash_of(value: str) -> bytes:
@@ -196,7 +201,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(html, set(paths or ())) for html, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist())]
+            found = [main_text(html, set(nodes or ())) for html, nodes in zip(batch["html"].to_pylist(), batch["nodes"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return pages.join(branches, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return pages.join(branches, "host", "left").select("page_id", "url", "html", "nodes").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -25,6 +25,13 @@ def test_branches_that_recur_on_a_site_go(spark):
     assert texts[12] == "Welcome to our site\nStory x of x\nCall us"
 
 
+def test_nodes_below_a_long_path_are_told_apart(spark):
+    deep = "".join(f"<div class='layout-part-{'x' * 30}-{'abcdefghijklmnopqrstuvwxyz'[i]}'>" for i in range(20))
+    page = deep + "<section>Welcome to our site</section><table><td>Story {0}</table>"
+    texts = extracted(spark, [(f"https://one.example/{i}", page.format(i)) for i in range(12)])
+    assert texts == {i: f"Story {i}" for i in range(12)}
+
+
 def test_a_reposted_article_stays_whole(spark):
     page = "<article><h1>Same</h1><p>Same text.</p><div>Follow us</div></article>"
     assert set(extracted(spark, [(f"http://a.example/{i}", page) for i in range(20)]).values()) == {"Same\nSame text."}
