@@ -53,12 +53,16 @@ def highest(query: np.ndarray, query_id: int, ids: np.ndarray, vectors: np.ndarr
     order = np.flatnonzero((bounds >= least) & (ids != query_id))
     order = order[np.argsort(-bounds[order], kind="stable")]
     best: list[tuple[int, int]] = []
-    for at in range(0, len(order), step):
+    at = 0
+    while at < len(order):
         part = order[at : at + step]
         if len(best) == k and bounds[part[0]] < -best[-1][0]:
             break
         scores = vectors[part] @ query
-        best = sorted([*best, *zip((-scores).tolist(), ids[part].tolist())])[:k]
+        high = scores >= (-best[-1][0] if len(best) == k else least)
+        best = sorted([*best, *zip((-scores[high]).tolist(), ids[part[high]].tolist())])[:k]
+        # The longer the search, the less a few vectors too many cost.
+        at, step = at + step, 2 * step
     return [(-s, i) for s, i in best if -s >= least]
 
 
