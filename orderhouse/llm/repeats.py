@@ -36,6 +36,8 @@ SAMPLE, TEXT, SUFFIX = 0, 1, 2
 BLOCK = "block long, doc_ids binary, lengths binary, data binary, others binary"
 DEALT = "block long, kind int, bucket int, keys binary, docs binary"
 ANSWER = "block long, kind int, bucket int, n int, tied binary"
+#: Stands for a null doc_id, which so comes after all others.
+NO_ID = np.iinfo(np.int64).max
 NAMES = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -183,7 +185,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
     n_spans (runs removed), kept_sha256 of the remaining bytes and, on request,
     these as text, without characters of which only a part remains, with a
     struct ``others`` of the row's columns besides text. Rows that share a
-    doc_id are not earlier than each other. An empty table gives an empty result.
+    doc_id are not earlier than each other; those without one come last. An empty table gives an empty result.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}")
@@ -197,7 +199,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
             part = part.sort_by("doc_id")
             data, offsets = texts(part["text"])
             others = _stored(part["others"]) if with_text else None
-            row = (part["doc_id"].to_numpy().tobytes(), np.diff(offsets).tobytes(), zstandard.compress(data.tobytes(), 1), others)
+            row = (part["doc_id"].fill_null(NO_ID).to_numpy().tobytes(), np.diff(offsets).tobytes(), zstandard.compress(data.tobytes(), 1), others)
             yield pa.RecordBatch.from_arrays([pa.array([number.as_py()]), *(pa.array([x], pa.binary()) for x in row)], ["block", "doc_ids", "lengths", "data", "others"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[int, np.ndarray]]]:
@@ -228,7 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_keys: int = 1 << 2
                 own = gone[a:b]
                 kept = block.data[a:b][~own].tobytes()
                 spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                rows.append((doc_id, int(b - a), int(b - a) - len(kept), spans, sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
+                rows.append((None if doc_id == NO_ID else doc_id, int(b - a), int(b - a) - len(kept), spans, sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
             if with_text:

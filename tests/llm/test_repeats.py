@@ -2,6 +2,7 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderhouse.llm.repeats import COVER, PERIOD, remove_repeats
 
@@ -69,3 +70,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs).collect()} == expected
     assert remove_repeats(odd_docs).count() == odd_docs.count()
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_texts_without_an_id_come_last(spark):
+    text = " ".join(str(i) for i in range(60))
+    docs = as_docs(spark, [text + " and more"]).withColumn("doc_id", F.lit(None).cast("long")).union(as_docs(spark, [text], start=9))
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {9: 0, None: len(text)}
