@@ -291,11 +291,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             log10 = np.where(seen > 0, np.log10((seen + 0.1) / whole) if whole else 0.0, 0.0)
             keys, edges = _gram_keys(part["text"])
             chance = gram_log10[keys].astype(float)
-            row, doc_id = part["row"].to_numpy(), part["doc_id"].to_numpy(zero_copy_only=False)
+            row = part["row"].to_numpy()
             base = sums(log10, bounds) + (np.log10((ends + 0.1) / whole) if whole else 0.0)
             none = np.zeros(len(row), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (row, doc_id, none.astype(np.int32), row, none, np.diff(bounds) + 1, sums(seen > 0, bounds) + (ends > 0), base, sums(np.where(chance > 0, 0.0, chance), edges))], NAMES
+                [part["row"], part["doc_id"], *(pa.array(x) for x in (none.astype(np.int32), row, none, np.diff(bounds) + 1, sums(seen > 0, bounds) + (ends > 0), base, sums(np.where(chance > 0, 0.0, chance), edges)))], NAMES
             )
             # Words and bytes that are not frequent: one row for each text and key.
             for kind, keys, at, bounds in ((WORD, hashes, np.flatnonzero(seen == 0), bounds), (GRAM, keys, np.flatnonzero(chance > 0), edges)):
@@ -308,7 +308,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 n = np.diff(np.append(first, len(key)))
                 zero = np.zeros(len(first), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (row[text_no[first]], doc_id[text_no[first]], np.full(len(first), kind, np.int32), key[first].view(np.int64), n, zero, zero, zero.astype(float), zero.astype(float))], NAMES
+                    [pa.array(row[text_no[first]]), part["doc_id"].take(pa.array(text_no[first])), *(pa.array(x) for x in (np.full(len(first), kind, np.int32), key[first].view(np.int64), n, zero, zero, zero.astype(float), zero.astype(float)))], NAMES
                 )
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, SCORED)

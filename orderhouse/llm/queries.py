@@ -57,8 +57,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fold(folds: int) -> Column:
-    """A fixed fold of each document, from the checksum of its id."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+    """A fixed fold of each document, from the checksum of its id; without an id, fold 0, which is never learned from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)), F.lit(0))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

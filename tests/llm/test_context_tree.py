@@ -102,6 +102,13 @@ def test_nothing_to_learn_from(no_docs, odd_docs):
     assert {r.n_known for r in score_texts(odd_docs, F.lit(False)).collect()} == {0}
 
 
+def test_a_text_without_an_id_is_scored_like_others(spark):
+    docs = as_docs(spark, ["the cat sat on the mat", "the mat"])
+    docs = docs.union(as_docs(spark, ["the mat"]).withColumn("doc_id", F.lit(None).cast("long")))
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert len(scores) == 3 and scores[None] == scores[1]
+
+
 def test_table_finds_exactly_its_keys():
     keys = np.random.default_rng(0).integers(0, 2**63, 5000, dtype=np.uint64)
     table = Table(keys[:2500], np.arange(2500), -1)
