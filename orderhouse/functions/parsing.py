@@ -70,25 +70,15 @@ def parse_timestamp_sql(x: str) -> str:
     """Wall-clock ``timestamp_ntz`` of a well-formed timestamp text, NULL otherwise.
 
     A valid text is ``YYYY-MM-DD``, optionally followed by a space or
-    ``T`` and ``HH:MM:SS``, naming a real calendar date and time. The
-    shape is checked with one anchored regex; ``try_to_date`` rejects
-    impossible dates, and the time is read from its fixed positions and
-    added as a day-time interval. Nothing passes through a zoned
-    timestamp, so no session time zone or daylight-saving gap can shift
-    the value. Years start at 1 and seconds stop at 59.
+    ``T`` and ``HH:MM:SS``, naming a real calendar date and time. One
+    anchored regex checks the shape, and the cast rejects impossible dates
+    and times. Nothing passes through a zoned timestamp, so no session time
+    zone or daylight-saving gap can shift the value. Years start at 1 and
+    seconds stop at 59.
     """
-    has_time = f"length({x}) > 10"
-
-    def part(start: int) -> str:
-        return f"(CASE WHEN {has_time} THEN int(substr({x}, {start}, 2)) ELSE 0 END)"
-
-    hour, minute, second = part(12), part(15), part(18)
     return (
-        f"(CASE WHEN coalesce({x} RLIKE {sql_string(TIMESTAMP_TEXT)}, false)"
-        f" AND substr({x}, 1, 4) <> '0000'"
-        f" AND {hour} <= 23 AND {minute} <= 59 AND {second} <= 59"
-        f" THEN CAST(try_to_date(substr({x}, 1, 10), 'yyyy-MM-dd') AS TIMESTAMP_NTZ)"
-        f" + make_dt_interval(0, {hour}, {minute}, CAST({second} AS DECIMAL(18,6))) END)"
+        f"(CASE WHEN coalesce({x} RLIKE {sql_string(TIMESTAMP_TEXT)}, false) AND substr({x}, 1, 4) <> '0000'"
+        f" THEN try_cast({x} AS TIMESTAMP_NTZ) END)"
     )
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from orderhouse import jobs
-from orderhouse.schemas import DIM_CUSTOMER
+from orderhouse.operators.staging import judged_rows
+from orderhouse.schemas import DIM_CUSTOMER, FEEDS
+from orderhouse.sources.feeds import read_landing
 from orderhouse.sources.tables import TableStore
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -30,6 +32,12 @@ def test_feed_scan_prunes_columns(spark, small):
     assert "ReadSchema: struct<customer_zip_code_prefix:string>" in plan
 
 
+def test_judging_leaves_the_rows_in_place(spark, small):
+    landing = read_landing(spark, small)
+    for feed in FEEDS:
+        assert "hashpartitioning" not in plan_of(judged_rows(landing, feed)), feed
+
+
 def test_a_small_upsert_leaves_the_stored_rows_in_place(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     empty = {f.name: F.lit(None).cast(f.dataType) for f in DIM_CUSTOMER.schema.fields}
