@@ -60,3 +60,9 @@ def test_interrupted_write_is_invisible(spark, full_run):
     path = full_run.store._next_path("fact_order", "full")
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     assert full_run.table(S.FACT_ORDER).count() == before
+
+
+def test_the_first_load_fills_whole_tables_and_notes_the_mart_rows(full_run):
+    for spec in TABLES:
+        assert full_run.store.versions(spec.name)[1].kind == "full", spec.name
+    assert full_run.store.row_count(S.FINAL_ORDERS) == full_run.table(S.FINAL_ORDERS).count()
