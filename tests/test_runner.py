@@ -8,6 +8,8 @@ from orderhouse.plans.runner import StopRequested, WarehouseRunner, run_report_f
 from orderhouse.plans import history as H
 from orderhouse.sources.feeds import read_landing
 
+from landing_rows import BATCH1, BATCH2, make_landing
+
 TABLES = [S.DIM_CUSTOMER, S.FACT_ORDER, S.FACT_ORDER_ITEM, S.FINAL_ORDERS]
 
 
@@ -66,3 +68,18 @@ def test_the_first_load_fills_whole_tables_and_notes_the_mart_rows(full_run):
     for spec in TABLES:
         assert full_run.store.versions(spec.name)[1].kind == "full", spec.name
     assert full_run.store.row_count(S.FINAL_ORDERS) == full_run.table(S.FINAL_ORDERS).count()
+
+
+def test_a_run_writes_only_mart_rows_that_change_without_exchanging_stored_orders(spark, tmp_path):
+    # Customers and orders are made up for the test.
+    runner = WarehouseRunner(spark, str(tmp_path), make_landing(spark, [BATCH1, BATCH2]))
+    runner.run_all()
+    store = runner.store
+    versions = store.versions("final_orders")
+    noted = store.records("_mart")["current"]
+    assert noted == {t.name: store.newest_version(t) for t in (S.DIM_CUSTOMER, S.FACT_ORDER, S.FINAL_ORDERS)}
+    newest, before = store._scan(S.FINAL_ORDERS, versions[-1:]), store.read(S.FINAL_ORDERS, upto=versions[-2].number)
+    assert newest.count() > 0 and newest.select(*S.FINAL_ORDERS.columns).intersect(before).count() == 0
+    assert same(store.read_in_place(S.FACT_ORDER, 100), store.read(S.FACT_ORDER))
+    plan = store.read_in_place(S.FACT_ORDER, 100)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
