@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from orderhouse import jobs
+from orderhouse.operators import upsert as U
+from orderhouse.operators import warehouse as W
 from orderhouse.operators.staging import judged_rows
-from orderhouse.schemas import DIM_CUSTOMER, FEEDS
+from orderhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FEEDS
 from orderhouse.sources.feeds import read_landing
 from orderhouse.sources.tables import TableStore
 
@@ -47,3 +49,19 @@ def test_a_small_upsert_leaves_the_stored_rows_in_place(spark, tmp_path):
     assert [r.customer_id for r in found.collect()] == ["7"]
     plan = plan_of(found)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "InMemory" not in plan.replace("InMemoryFileIndex", "")
+
+
+def test_an_upsert_exchanges_stored_and_given_rows_once_and_compresses_ids(spark, tmp_path):
+    # Orders are made up for the test.
+    store = TableStore(spark, str(tmp_path))
+    order = "cast({} AS string) AS order_id, 'c' AS customer_id, DATE'2024-01-01' AS order_date, '{}' AS order_status, 1 AS num_items, 1.00BD AS items_subtotal, 1.00BD AS order_revenue, NULL AS delivered_date"
+    rows = [spark.range(n).selectExpr(*order.format(key, status).split(", ")) for n, key, status in ((4, "id", "new"), (2, "id", "sent"), (3, "id + 1", "sent"))]
+    first, second, given = (W.align(r, FACT_ORDER) for r in rows)
+    store.write(FACT_ORDER, first)
+    store.write(FACT_ORDER, second, "delta")
+    assert all(f.endswith(".zstd.parquet") for f in store.read(FACT_ORDER, upto=1).inputFiles())
+    with store.transaction() as writes:
+        changes = U.classify(writes.versions_matching(FACT_ORDER, given, few=True), given, FACT_ORDER)
+        plan = plan_of(changes)
+        assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+        assert {(r["order_id"], r["_change"]) for r in changes.collect()} == {("1", "unchanged"), ("2", "updated"), ("3", "updated")}
