@@ -187,8 +187,11 @@ class WarehouseRunner:
         self.create_tables()
         whole = replay(landing, staging)
         with self.store.transaction() as writes:
-            for spec in (DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS):
+            for spec in (DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM):
                 U.replace_rows(writes, spec, whole.tables()[spec.name])
+            # Unless later runs stopped at the key check, the mart is what the tables just written give.
+            current = whole.applied_ids and whole.applied_ids[-1] == whole.run_ids[-1]
+            U.replace_rows(writes, FINAL_ORDERS, W.mart_rows(writes.read(FACT_ORDER), writes.read(DIM_CUSTOMER)) if current else whole.final_orders)
             newest = whole.run_ids[-1:]
             for feed in FEEDS if newest else ():
                 writes.write(STAGING_TABLES[feed], self._staged(feed, newest[0], staging), "full")
