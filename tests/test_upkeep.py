@@ -3,9 +3,10 @@
 import pytest
 
 from orderhouse import schemas as S
+from orderhouse.operators import warehouse as W
 from orderhouse.plans import upkeep as K
 from orderhouse.plans.replay import replay
-from orderhouse.plans.runner import WarehouseRunner
+from orderhouse.plans.runner import WarehouseRunner, mart_is_current
 
 from landing_rows import BATCH1, BATCH2, as_text, make_landing
 
@@ -51,6 +52,17 @@ def test_accounts_of_a_person_become_one(loaded):
     assert tables(loaded) == once
 
 
+def test_a_merge_exchanges_only_rows_of_the_people_merged(spark, loaded, monkeypatch):
+    assert mart_is_current(loaded.store)
+    # With the mart up to date, it need not be made anew from all orders.
+    monkeypatch.setattr(K.U, "replace_rows", None)
+    K.merge_person_accounts(loaded.store)
+    assert not mart_is_current(loaded.store)
+    assert {r.split("|")[0] for r in as_text(loaded.store._scan(S.FINAL_ORDERS, loaded.store.versions("final_orders")[-1:]).select("order_id"))} == {"o1", "o2", "o3"}
+    made_anew = W.mart_rows(loaded.table(S.FACT_ORDER), loaded.table(S.DIM_CUSTOMER))
+    assert as_text(loaded.table(S.FINAL_ORDERS)) == as_text(made_anew)
+
+
 def test_new_keys_reach_every_table_and_can_be_swapped(spark, loaded):
     keys = "old_key string, new_key string"
     before = tables(loaded)
