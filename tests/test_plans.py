@@ -6,6 +6,7 @@ from orderhouse import jobs
 from orderhouse.operators import upsert as U
 from orderhouse.operators import warehouse as W
 from orderhouse.operators.staging import judged_rows
+from orderhouse.plans import upkeep as K
 from orderhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FEEDS
 from orderhouse.sources.feeds import read_landing
 from orderhouse.sources.tables import TableStore
@@ -65,3 +66,19 @@ def test_an_upsert_exchanges_stored_and_given_rows_once_and_compresses_ids(spark
         plan = plan_of(changes)
         assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
         assert {(r["order_id"], r["_change"]) for r in changes.collect()} == {("1", "unchanged"), ("2", "updated"), ("3", "updated")}
+
+
+def test_rows_to_delete_are_found_once_and_where_they_lie(spark, tmp_path, monkeypatch):
+    # Orders are made up for the test; order 1 has since gone to another customer.
+    store = TableStore(spark, str(tmp_path))
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in FACT_ORDER.schema.fields}
+    for spec in (*K.CUSTOMER_TABLES, *K.ORDER_TABLES):
+        store.create_if_absent(spec)
+    store.write(FACT_ORDER, spark.range(4).withColumns({**empty, "order_id": F.col("id").cast("string"), "customer_id": F.lit("a")}))
+    store.write(FACT_ORDER, spark.range(1, 2).withColumns({**empty, "order_id": F.col("id").cast("string"), "customer_id": F.lit("b")}), "delta")
+    found, search = [], K._with
+    monkeypatch.setattr(K, "_with", lambda writes, spec, keys, key: found.append(keys) or search(writes, spec, keys, key))
+    with store.transaction() as writes:
+        K.delete_customers(writes, store.read(FACT_ORDER).where("customer_id = 'a'").select("customer_id"))
+    assert all("Exchange" not in plan_of(keys) for keys in found)
+    assert {(r["order_id"], r["customer_id"]) for r in store.read(FACT_ORDER).collect()} == {("0", None), ("1", "b"), ("2", None), ("3", None)}
