@@ -128,12 +128,12 @@ def align(df: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> Data
 def latest_by_key(df: DataFrame, key: list[str], order_col: str = BATCH, keep_order_as: str | None = None) -> DataFrame:
     """The row of each key with the highest ``order_col``: the result of upserting in that order.
 
-    One ``max_by`` aggregation keyed on the table key, with partial
-    aggregation on the map side; no window over a whole batch.
+    No key may have two rows with the same ``order_col``. Rows are exchanged by
+    key before they are sorted, so what a task sorts is its share of the keys,
+    however many rows a file holds; and columns that nobody asks for are never read.
     """
-    values = [c for c in df.columns if c not in key]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_row"))
-    out = latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+    newest = [(F.max(c) if c == order_col else F.max_by(c, order_col)).alias(c) for c in df.columns if c not in key]
+    out = df.repartition(*key).groupBy(*key).agg(*newest)
     if keep_order_as:
         out = out.withColumnRenamed(order_col, keep_order_as)
     else:

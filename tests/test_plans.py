@@ -82,3 +82,14 @@ def test_rows_to_delete_are_found_once_and_where_they_lie(spark, tmp_path, monke
         K.delete_customers(writes, store.read(FACT_ORDER).where("customer_id = 'a'").select("customer_id"))
     assert all("Exchange" not in plan_of(keys) for keys in found)
     assert {(r["order_id"], r["customer_id"]) for r in store.read(FACT_ORDER).collect()} == {("0", None), ("1", "b"), ("2", None), ("3", None)}
+
+
+def test_the_latest_rows_are_sorted_after_their_exchange_and_without_unused_columns(spark, tmp_path):
+    # Orders are made up for the test.
+    rows = spark.createDataFrame([(1, "a", "new", 5), (2, "a", None, 7), (1, "b", "new", 9)], "export_id long, order_id string, order_status string, revenue long")
+    rows.write.parquet(f"{tmp_path}/orders")
+    latest = W.latest_by_key(spark.read.parquet(f"{tmp_path}/orders"), ["order_id"])
+    assert {tuple(r) for r in latest.collect()} == {("a", None, 7), ("b", "new", 9)}
+    plan = plan_of(latest.select("revenue"))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert "order_status" not in plan
