@@ -362,14 +362,14 @@ def build_staging(landing: Landing, materialize: bool = True) -> Staging:
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
-    """Write judged rows as Parquet and read them back with the same schema.
+    """Write judged rows as Parquet, in the order they landed, and read them back with the same schema.
 
-    Rows are sorted by export within each task, so the row-group
-    statistics let a filter on ``export_id`` skip other exports' data
-    without splitting the area into one folder per export (the first
-    export alone holds a large share of all rows).
+    A landed file's rows mostly lie together, so a filter on ``export_id``
+    skips the pages of other exports by their statistics. Sorting by export
+    would do so for mixed rows too, but the many columns of a large file do
+    not fit in a task's memory and would go to disk once more.
     """
-    return _stored(df.sortWithinPartitions("export_id"), path)
+    return _stored(df, path)
 
 
 def staging_violations(staging: Staging) -> DataFrame:

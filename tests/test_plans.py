@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from orderhouse import jobs
 from orderhouse.operators import upsert as U
 from orderhouse.operators import warehouse as W
-from orderhouse.operators.staging import judged_rows
+from orderhouse.operators.staging import judged_rows, written
 from orderhouse.plans import upkeep as K
 from orderhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FEEDS
 from orderhouse.sources.feeds import read_landing
@@ -93,3 +93,9 @@ def test_the_latest_rows_are_sorted_after_their_exchange_and_without_unused_colu
     plan = plan_of(latest.select("revenue"))
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
     assert "order_status" not in plan
+
+
+def test_judged_rows_are_stored_without_a_sort(spark, tmp_path):
+    rows = spark.range(100).repartition(1).selectExpr("id % 3 AS export_id", "id").sortWithinPartitions("id")
+    stored = written(rows, f"{tmp_path}/judged")
+    assert [r["id"] for r in stored.collect()] == list(range(100))
