@@ -99,3 +99,16 @@ def test_judged_rows_are_stored_without_a_sort(spark, tmp_path):
     rows = spark.range(100).repartition(1).selectExpr("id % 3 AS export_id", "id").sortWithinPartitions("id")
     stored = written(rows, f"{tmp_path}/judged")
     assert [r["id"] for r in stored.collect()] == list(range(100))
+
+
+def test_a_stored_table_is_merged_from_the_columns_asked_for(spark, tmp_path):
+    # Orders are made up for the test.
+    store = TableStore(spark, str(tmp_path))
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in FACT_ORDER.schema.fields}
+    for ids, status, kind in ((range(3), "new", "full"), (range(1, 2), None, "delta"), (range(2, 4), "sent", "delta")):
+        rows = spark.range(ids.start, ids.stop).withColumns({**empty, "order_id": F.col("id").cast("string"), "order_status": F.lit(status).cast("string")})
+        store.write(FACT_ORDER, rows, kind)
+    merged = store._newest(FACT_ORDER, store._scan(FACT_ORDER, store._live(FACT_ORDER))).select("order_id", "order_status")
+    plan = plan_of(merged)
+    assert "customer_id" not in plan and plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert {tuple(r) for r in merged.collect()} == {("0", "new"), ("1", None), ("2", "sent"), ("3", "sent")}
